@@ -47,6 +47,46 @@ def require_unique_keys(
         )
 
 
+def one_row_per_key(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Collapse exact copies and flag keys whose rows differ, in one aggregation.
+
+    The result has one row per key plus ``_conflict`` (the key carried
+    different rows) and ``_null_key``.  The aggregation combines map-side,
+    so a key repeated across many tasks is reduced before the shuffle.
+    """
+    rest = [c for c in source.columns if c not in keys]
+    if not rest:
+        return source.select(*keys).distinct().withColumns(
+            {"_conflict": F.lit(False), "_null_key": any_null(keys)}
+        )
+    packed = F.struct(*[F.col(c) for c in rest])
+    agg = source.groupBy(*keys).agg(F.min(packed).alias("_lo"), F.max(packed).alias("_hi"))
+    return agg.select(
+        *keys,
+        *[F.col(f"_lo.{c}").alias(c) for c in rest],
+        (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_conflict"),
+        any_null(keys).alias("_null_key"),
+    ).select(*source.columns, "_conflict", "_null_key")
+
+
+def stage_checked(wh: sinks.Warehouse, source: DataFrame, keys: Sequence[str], what: str,
+                  allow_null: bool = False) -> DataFrame:
+    """Stage a merge source with one row per key; raise before any write on conflicts."""
+    staged = wh.stage(one_row_per_key(source, keys), f"{what}-source")
+    bad = F.col("_conflict") | (F.lit(not allow_null) & F.col("_null_key"))
+    row = staged.agg(
+        F.count_if(F.col("_conflict")).alias("dup_keys"),
+        F.count_if(F.col("_null_key")).alias("null_keys"),
+        F.count_if(bad).alias("bad"),
+    ).first()
+    if row["bad"]:
+        raise KeyConflictError(
+            f"merge into {what}: {row['null_keys']} NULL key(s) and {row['dup_keys']} key(s) with "
+            f"different rows on ({', '.join(keys)}); nothing was written"
+        )
+    return staged.drop("_conflict", "_null_key")
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact copies once."""
     return df.dropDuplicates()
@@ -143,8 +183,9 @@ def merge_into(
 ) -> None:
     """Upsert ``source`` into a stored table, rewriting only touched partitions.
 
-    The source is staged once (lineage cut, computed once), checked for NULL
-    and repeated keys, and then merged: the target rows of the partitions the
+    The source is reduced to one row per key (exact copies collapse; keys
+    with different rows, or NULL keys, raise before anything is written),
+    staged once (lineage cut, computed once), and then merged: the target rows of the partitions the
     source touches are read (partition pruning through a semi join on the
     partition column), merged by key, and written back with a dynamic
     partition overwrite.  The first load creates the table.
@@ -155,8 +196,7 @@ def merge_into(
     path = wh.path(layer, table)
     if partition and partition_expr is not None:
         source = source.withColumn(partition, partition_expr)
-    staged = wh.stage(source, f"{table}-source")
-    require_unique_keys(staged, keys, f"merge into {table}", allow_null=null_safe)
+    staged = stage_checked(wh, source, keys, table, allow_null=null_safe)
     by = [partition] if partition else []
     if not sinks.table_exists(wh.spark, path):
         first = create(staged) if create else staged

@@ -2,9 +2,9 @@
 
 Loading drops one after another with upserts gives, for each key, the row
 of the latest drop that carried it.  That final state can be computed
-directly with one aggregation per key instead of one merge per drop: the
-aggregation combines map-side, shuffles once on the key, and never needs the
-intermediate tables.  These helpers are used for backfills and for every
+directly with one ranking per key instead of one merge per drop: it
+shuffles once on the key, reads only the columns a report uses, and never
+needs the intermediate tables.  These helpers are used for backfills and for every
 report that reads a table "after all drops".
 """
 
@@ -12,37 +12,41 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PACK = "_row"
+_RANK = "_pick"
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], agg) -> DataFrame:
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in (*order, *rest)])
-    picked = df.groupBy(*keys).agg(agg(packed).alias(_PACK))
-    return picked.select(*[F.col(k) for k in keys], *[F.col(f"{_PACK}.{c}").alias(c) for c in df.columns if c not in keys]).select(*df.columns)
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
 def last_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("file_date",)) -> DataFrame:
-    """For each key, the row that sorts last by ``order`` (the latest drop wins)."""
-    return _pick(df, keys, order, F.max)
+    """For each key, the row that sorts last by ``order`` (the latest drop wins).
+
+    A window ranks each key's rows; columns the caller never uses are
+    pruned before the scan, since the pick depends only on keys and order.
+    """
+    return _pick(df, keys, [F.col(c).desc_nulls_last() for c in order])
 
 
 def first_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that sorts first by ``order`` (the lowest id wins)."""
-    return _pick(df, keys, order, F.min)
+    return _pick(df, keys, [F.col(c).asc_nulls_last() for c in order])
 
 
-def latest_drop(df: DataFrame, date_col: str = "file_date") -> DataFrame:
-    """Rows of the most recent drop only, exact copies once.
+def latest_drop(df: DataFrame, keys: Sequence[str] | None = None, date_col: str = "file_date") -> DataFrame:
+    """Rows of the most recent drop only, one per key (exact copies once).
 
     The latest date is a scalar subquery, so it is found by Spark and never
-    travels through the Python process.
+    travels through the Python process.  Deduplicating on the key (copies
+    share it) lets Spark prune the columns a report does not read.
     """
     latest: Column = df.select(F.max(date_col)).scalar()
-    return df.where(F.col(date_col) == latest).dropDuplicates()
+    rows = df.where(F.col(date_col) == latest)
+    return rows.dropDuplicates([*keys, date_col]) if keys else rows.dropDuplicates()
 
 
 def drop_of(df: DataFrame, file_date: str, date_col: str = "file_date") -> DataFrame:

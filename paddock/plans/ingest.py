@@ -59,6 +59,9 @@ def shape_drop_rows(raw: DataFrame, spec: fd.Feed) -> DataFrame:
     shaped = raw.select(*[expr.alias(name) for name, expr in spec.columns], F.col("file_date"))
     if spec.name == "results":
         return replay.first_row_per_key(shaped, ["file_date", "race_id", "driver_id"], ["result_id"])
+    if spec.kind == "fact":
+        # The merge collapses copies and rejects conflicting keys in one pass.
+        return shaped
     return shaped.dropDuplicates()
 
 
@@ -129,7 +132,7 @@ def processed_state(source, name: str, data_source: str = "", now=None, until: s
         raw = raw.where(F.col("file_date") <= F.lit(until))
     if spec.kind == "snapshot":
         shaped = raw.select(*[expr.alias(n) for n, expr in spec.columns], F.col("file_date"))
-        rows = replay.latest_drop(shaped)
+        rows = replay.latest_drop(shaped, list(spec.keys))
     else:
         per_drop = shape_fact_rows(raw, spec)
         rows = replay.last_row_per_key(per_drop, list(spec.keys), ["file_date"])
@@ -153,7 +156,7 @@ def dimension_rows_by_drop(source, name: str) -> DataFrame:
     """Every drop of a dimension, exact copies once, with ``file_date``."""
     spec = fd.feed(name)
     shaped = source.feed(name).select(*[expr.alias(n) for n, expr in spec.columns], F.col("file_date"))
-    return shaped.dropDuplicates()
+    return shaped.dropDuplicates([*spec.keys, "file_date"])
 
 
 def fact_rows_by_drop(source, name: str) -> DataFrame:

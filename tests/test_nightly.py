@@ -52,11 +52,15 @@ def test_calculated_drop_by_drop(spark, odd_dir):
 def test_refreshed_standings_match_full_standings(spark, odd_dir):
     refreshed = nightly.refresh_driver_standings(spark, odd_dir)
     full = reports.run_driver_standings(spark, odd_dir)
+    from collections import Counter
+
     # Every current group is present with the same values; extra rows can
     # only be groups that vanished from a refreshed season.
-    assert full.exceptAll(refreshed).count() == 0
+    got = Counter(tuple(r) for r in refreshed.collect())
+    want = Counter(tuple(r) for r in full.collect())
+    assert not (want - got)
     keys = list(presentation.DRIVER_STANDING_KEYS)
-    assert refreshed.select(*keys).exceptAll(refreshed.select(*keys).distinct()).count() == 0
+    assert refreshed.select(*keys).distinct().count() == refreshed.count()
 
 
 def test_reconcile_counts_one_row(spark, odd_dir):
