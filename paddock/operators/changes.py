@@ -201,6 +201,7 @@ def merge_into(
     if not sinks.table_exists(wh.spark, path):
         first = create(staged) if create else staged
         sinks.create_table(first, path, by)
+        wh.release_staged()
         return
     target = wh.spark.read.parquet(path)
     if partition:
@@ -216,6 +217,7 @@ def merge_into(
     else:
         rewritten = wh.stage(merged, f"{table}-merged")
         sinks.create_table(rewritten, path)
+    wh.release_staged()
 
 
 def rewrite_partitions(
@@ -239,3 +241,4 @@ def rewrite_partitions(
     sinks.overwrite_partitions(after, path, [partition])
     emptied = touched.join(after.select(partition).distinct(), [partition], "left_anti")
     sinks.remove_empty_partitions(wh.spark, path, partition, emptied)
+    wh.release_staged()

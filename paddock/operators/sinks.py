@@ -142,6 +142,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._staged: list[str] = []
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -155,8 +156,19 @@ class Warehouse:
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
+        self._staged.append(path)
         return self.spark.read.parquet(path)
 
+    def release_staged(self) -> None:
+        """Delete the staging folders this warehouse object wrote (and nothing else).
+
+        Call once no DataFrame that reads them will be evaluated again.
+        """
+        while self._staged:
+            p, fs = _hadoop_path(self.spark, self._staged.pop())
+            if fs.exists(p):
+                fs.delete(p, True)
+
 
 def drop_helper_columns(df: DataFrame, *names: str) -> DataFrame:
     return df.drop(*[n for n in names if n in df.columns])

@@ -67,6 +67,7 @@ class DriverHistory:
         staged_v = self.wh.stage(versions, "drivers-versions")
         sinks.create_table(staged_h, self.history_path)
         sinks.create_table(staged_v, self.versions_path)
+        self.wh.release_staged()
 
     def commit(self, snapshot: DataFrame, committed_at: dt.datetime, operation: str) -> int:
         """Record ``snapshot`` as the next version and return its number."""

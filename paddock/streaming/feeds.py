@@ -76,6 +76,7 @@ def start_lap_times(spark: SparkSession, landing: str, table: str, checkpoint: s
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = replay.last_row_per_key(_shape(batch, "lap_times").select(*LAP_COLUMNS), list(LAP_KEYS), ["file_date"])
         merge_latest(spark, table, rows, LAP_KEYS, staging)
+        staging.release_staged()
 
     writer = read_landing(spark, "lap_times", landing, files_per_trigger).writeStream.foreachBatch(upsert)
     writer = writer.option("checkpointLocation", f"{checkpoint}/lap_times")
@@ -103,12 +104,14 @@ def start_leaderboard(spark: SparkSession, landing: str, table: str, checkpoint:
         staged = staging.stage(rows, "leaderboard-batch")
         if not sinks.table_exists(spark, table):
             sinks.create_table(staged, table, ["race_block"])
+            staging.release_staged()
             return
         target = spark.read.parquet(table)
         touched = staged.select("race_block").distinct()
         current = target.join(touched, ["race_block"], "left_semi").select(*staged.columns)
         merged = changes.upsert_all(current, staged, ["race_id", "driver_id"])
         sinks.overwrite_partitions(merged, table, ["race_block"])
+        staging.release_staged()
 
     writer = board.writeStream.outputMode("update").foreachBatch(upsert)
     writer = writer.option("checkpointLocation", f"{checkpoint}/leaderboard")
@@ -162,12 +165,13 @@ def start_results(spark: SparkSession, landing: str, table: str, checkpoint: str
         fresh = staging.stage(fresh, "results-fresh")
         if not sinks.table_exists(spark, table):
             sinks.create_table(fresh, table, ["race_block"])
-            return
-        target = spark.read.parquet(table)
-        blocks = affected.select("race_block").distinct()
-        current = target.join(blocks, ["race_block"], "left_semi")
-        kept = current.join(affected.select(*RESULT_KEYS), list(RESULT_KEYS), "left_anti")
-        sinks.overwrite_partitions(kept.unionByName(fresh.select(*kept.columns)), table, ["race_block"])
+        else:
+            target = spark.read.parquet(table)
+            blocks = affected.select("race_block").distinct()
+            current = target.join(blocks, ["race_block"], "left_semi")
+            kept = current.join(affected.select(*RESULT_KEYS), list(RESULT_KEYS), "left_anti")
+            sinks.overwrite_partitions(kept.unionByName(fresh.select(*kept.columns)), table, ["race_block"])
+        staging.release_staged()
 
     writer = reduced.writeStream.outputMode("update").foreachBatch(upsert)
     writer = writer.option("checkpointLocation", f"{checkpoint}/results")
