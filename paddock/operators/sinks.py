@@ -159,13 +159,14 @@ class Warehouse:
         self._staged.append(path)
         return self.spark.read.parquet(path)
 
-    def release_staged(self) -> None:
-        """Delete the staging folders this warehouse object wrote (and nothing else).
+    def release_staged(self, keep_last: int = 0) -> None:
+        """Delete the staging folders this warehouse object wrote (and nothing else),
+        except the ``keep_last`` most recent ones.
 
         Call once no DataFrame that reads them will be evaluated again.
         """
-        while self._staged:
-            p, fs = _hadoop_path(self.spark, self._staged.pop())
+        while len(self._staged) > keep_last:
+            p, fs = _hadoop_path(self.spark, self._staged.pop(0))
             if fs.exists(p):
                 fs.delete(p, True)
 
