@@ -408,3 +408,19 @@ SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC) A
   SELECT race_year, driver_name, sum(points) AS total_points, count(DISTINCT race_name) AS number_of_races
   FROM ({RACE_RESULTS_SQL}) WHERE race_year IN (2019, 2020) GROUP BY race_year, driver_name)
 """
+
+
+def _season_comparison_sql() -> str:
+    from paddock.plans.reports import DRIVER_STANDINGS_SQL
+
+    return f"""
+WITH s AS ({DRIVER_STANDINGS_SQL}),
+a AS (SELECT * FROM s WHERE race_year = 2018), b AS (SELECT * FROM s WHERE race_year = 2020)
+SELECT COALESCE(a.driver_name, b.driver_name) AS driver_name,
+       a.driver_nationality AS a_nationality, a.total_points AS a_total_points, a.wins AS a_wins, a.rank AS a_rank,
+       b.driver_nationality AS b_nationality, b.total_points AS b_total_points, b.wins AS b_wins, b.rank AS b_rank
+FROM a FULL JOIN b ON a.driver_name = b.driver_name
+"""
+
+
+SEASON_COMPARISON_SQL = _season_comparison_sql()

@@ -26,6 +26,7 @@ CASES = [
     (explore.run_season_summary, explore.SEASON_SUMMARY_SQL),
     (explore.run_driver_points_and_races, explore.DRIVER_POINTS_AND_RACES_SQL),
     (explore.run_driver_season_points_rank, explore.DRIVER_SEASON_POINTS_RANK_SQL),
+    (explore.run_season_comparison, explore.SEASON_COMPARISON_SQL),
 ]
 
 
