@@ -149,13 +149,19 @@ def publish_drop(spark: SparkSession, source, wh: sinks.Warehouse, batch: Batch)
     publish_presentation(wh, stored_drop_inputs(wh, batch.file_date), batch.file_date, batch.now)
 
 
-def publish_batch(spark: SparkSession, raw_dir: str, file_date: str | None = None, data_source: str = "") -> DataFrame:
-    """Nightly entry point: publish each drop up to ``file_date`` in order, report table sizes."""
+def publish_all(spark: SparkSession, raw_dir: str, file_date: str | None = None, data_source: str = "",
+                wh: sinks.Warehouse | None = None) -> sinks.Warehouse:
+    """Publish each drop up to ``file_date`` in order into a warehouse; return it."""
     source = FeedArchive(spark, raw_dir)
-    wh = open_warehouse(spark, "publish")
+    wh = wh or open_warehouse(spark, "publish")
     for d in _dates_until(source, None, file_date):
         publish_drop(spark, source, wh, Batch(d, data_source))
-    return table_counts(wh)
+    return wh
+
+
+def publish_batch(spark: SparkSession, raw_dir: str, file_date: str | None = None, data_source: str = "") -> DataFrame:
+    """Nightly entry point: publish each drop up to ``file_date`` in order, report table sizes."""
+    return table_counts(publish_all(spark, raw_dir, file_date, data_source))
 
 
 def backfill_all_batches(spark: SparkSession, raw_dir: str, data_source: str = "") -> DataFrame:

@@ -11,11 +11,15 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
-# splitting, and dynamic partition pruning for the upserts.
+# splitting and partition coalescing toward ~128 MB shuffle partitions, and
+# dynamic partition pruning for the upserts.  The number of shuffle
+# partitions itself is left to the cluster; adaptive execution coalesces
+# small ones and splits skewed ones at run time.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.dynamicPartitionPruning.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",

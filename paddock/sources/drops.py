@@ -45,10 +45,16 @@ class FeedArchive:
         return self.feed(name).where(F.col("file_date") <= F.lit(file_date))
 
     def drop_dates(self, name: str | None = None) -> list[str]:
-        """Sorted drop dates of a feed, or of all feeds together."""
+        """Sorted drop dates of a feed, or of every drop.
+
+        Every drop repeats the full dimension snapshots, so the drops are
+        found from the dimension feeds alone; the large fact feeds are not
+        scanned for it.  Only the ``file_date`` column is read, and only the
+        handful of distinct dates reaches the driver.
+        """
         key = name or "*"
         if key not in self._dates:
-            names = [name] if name else list(fd.FEEDS)
+            names = [name] if name else [n for n, spec in fd.FEEDS.items() if spec.kind == "snapshot"]
             frames = [self.feed(n).select("file_date") for n in names]
             df = frames[0]
             for other in frames[1:]:

@@ -85,3 +85,18 @@ def test_backfill_writes_every_table(spark, sf001):
     assert counts["results"] == lake.processed("results").count()
     assert counts["race_results"] == lake.race_results().count()
     assert len(counts) == 12
+
+
+def test_reports_over_published_tables_equal_replay(spark, sf001):
+    from collections import Counter
+
+    wh = nightly.publish_all(spark, sf001)
+    stored = Lake(spark, sf001, stored=wh)
+    replayed = Lake(spark, sf001)
+    for name in ("results", "lap_times", "drivers"):
+        a = stored.processed(name).drop(*LINEAGE)
+        b = replayed.processed(name).drop(*LINEAGE)
+        assert Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
+    a = reports.dominant_drivers(stored.calculated_race_results())
+    b = reports.dominant_drivers(replayed.calculated_race_results())
+    assert Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
