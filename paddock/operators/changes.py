@@ -193,6 +193,7 @@ def merge_into(
     ``merge(target, source)`` defaults to replacing whole rows; ``create(source)``
     shapes the first load (default: the source as it is).
     """
+    wh = wh.session()
     path = wh.path(layer, table)
     if partition and partition_expr is not None:
         source = source.withColumn(partition, partition_expr)
@@ -232,6 +233,7 @@ def rewrite_partitions(
     that match ``touched_predicate``; other partitions are not rewritten.
     Partitions the change leaves empty are removed.
     """
+    wh = wh.session()
     path = wh.path(layer, table)
     current = wh.spark.read.parquet(path)
     touched = current.where(F.coalesce(touched_predicate, F.lit(False))).select(partition).distinct()

@@ -147,6 +147,10 @@ class Warehouse:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
+    def session(self) -> "Warehouse":
+        """The same tables with a staging list of its own, for one job or one thread."""
+        return Warehouse(self.spark, self.root)
+
     def exists(self, layer: str, table: str) -> bool:
         return table_exists(self.spark, self.path(layer, table))
 

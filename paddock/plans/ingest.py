@@ -17,6 +17,7 @@ Two ways to reach the state after a series of drops give the same rows:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,19 +95,26 @@ def read_processed(wh: sinks.Warehouse, name: str) -> DataFrame:
     return wh.read(PROCESSED, name).select(*processed_columns(spec))
 
 
-def ingest_batch(spark: SparkSession, source, wh: sinks.Warehouse, batch: Batch, names=None) -> DataFrame:
+def ingest_batch(spark: SparkSession, source, wh: sinks.Warehouse, batch: Batch, names=None,
+                 parallel: int = 8) -> DataFrame:
     """Load all eight feeds of one drop; return the row count of each stored table.
 
-    Feeds load independently: a failing feed does not stop the others, and
-    the error is raised once all have been tried.  Every load is idempotent,
-    so rerunning the drop completes it.
+    Feeds are independent, so their Spark jobs are submitted concurrently
+    from ``parallel`` threads and share the cluster.  A failing feed does not
+    stop the others; the error is raised once all have been tried.  Every
+    load is idempotent, so rerunning the drop completes it.
     """
     names = list(names or fd.FEEDS)
     failures: dict[str, Exception] = {}
-    for name in names:
-        try:
-            ingest_feed(spark, source, wh, name, batch)
-        except Exception as exc:  # report every failing feed, not only the first
+
+    def load(name: str) -> None:
+        ingest_feed(spark, source, wh.session(), name, batch)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(load, name) for name in names}
+    for name, fut in futures.items():
+        exc = fut.exception()
+        if exc is not None:
             failures[name] = exc
     if failures:
         detail = "; ".join(f"{n}: {e}" for n, e in failures.items())

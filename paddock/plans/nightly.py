@@ -14,6 +14,8 @@ of an executor.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,15 +115,31 @@ def archive_drop_inputs(source, file_date: str) -> dict[str, DataFrame]:
 
 
 def publish_presentation(wh: sinks.Warehouse, inputs: dict[str, DataFrame], file_date: str, now=None) -> None:
-    """Upsert race results and scored results for one drop, then refresh standings."""
+    """Upsert race results and scored results for one drop, then refresh standings.
+
+    The two upserts are independent and run concurrently; both standings
+    refreshes then read the updated race results, again concurrently.
+    """
     rows = presentation.race_result_rows(
         inputs["results"], inputs["races"], inputs["circuits"], inputs["drivers"], inputs["constructors"], now
     )
-    presentation.store_race_results(wh, rows)
     scored = presentation.calculated_rows(inputs["results"], inputs["races"], inputs["drivers"], inputs["constructors"])
-    presentation.store_calculated(wh, scored, now)
-    presentation.refresh_standings(wh, file_date, "driver")
-    presentation.refresh_standings(wh, file_date, "constructor")
+    _together(
+        lambda: presentation.store_race_results(wh, rows),
+        lambda: presentation.store_calculated(wh, scored, now),
+    )
+    _together(
+        lambda: presentation.refresh_standings(wh, file_date, "driver"),
+        lambda: presentation.refresh_standings(wh, file_date, "constructor"),
+    )
+
+
+def _together(*steps) -> None:
+    """Run independent Spark steps from concurrent threads; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+    for fut in futures:
+        fut.result()
 
 
 PUBLISHED_TABLES = (
