@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import sinks
-from paddock.plans import ingest, presentation
+from paddock.plans import archive_sql, ingest, presentation
 from paddock.plans.ingest import PROCESSED, Batch
 from paddock.plans.presentation import PRESENTATION
 from paddock.session import run_folder
@@ -279,3 +279,14 @@ def reconcile_counts(spark: SparkSession, raw_dir: str, file_date: str | None =
         F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("source_rows"),
         F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("target_rows"),
     )
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+RECONCILE_COUNTS_SQL = f"""
+WITH d AS (SELECT max(file_date) AS file_date FROM results)
+SELECT d.file_date,
+       (SELECT count(*) FROM ({archive_sql.CALCULATED_ROWS_SQL}) s WHERE s.file_date = d.file_date) AS source_rows,
+       (SELECT count(*) FROM ({archive_sql.CALCULATED_RACE_RESULTS_SQL})) AS target_rows
+FROM d
+"""

@@ -64,9 +64,7 @@ def test_refreshed_standings_match_full_standings(spark, odd_dir):
 
 
 def test_reconcile_counts_one_row(spark, odd_dir):
-    rows = nightly.reconcile_counts(spark, odd_dir).collect()
-    assert len(rows) == 1
-    assert rows[0]["target_rows"] >= rows[0]["source_rows"] > 0
+    assert_same(nightly.reconcile_counts(spark, odd_dir), odd_dir, nightly.RECONCILE_COUNTS_SQL)
 
 
 def test_merge_rejects_conflicting_source(spark, scratch):
