@@ -82,25 +82,36 @@ def circuit_summary(circuits: DataFrame, races: DataFrame, results: DataFrame) -
     )
 
 
+def ordered_pairs(members, key: str):
+    """All (a, b) pairs of a small array of structs with ``a.key < b.key``.
+
+    Used on groups whose size is bounded by a race's field (a team's cars,
+    a race's finishers), so the pairs never grow with the archive.
+    """
+    pairs = F.flatten(F.transform(members, lambda a: F.transform(members, lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    return F.filter(pairs, lambda p: p["a"][key] < p["b"][key])
+
+
 def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
     """How often each of two teammates finished ahead of the other, per season and team.
 
-    Teammates are paired within one (race, team): a race's entry of one team
-    is a handful of cars, so the pairing is bounded by the field size and
-    does not grow with the archive.
+    Each (race, team) entry list is gathered once (a handful of cars) and
+    paired in place, so the results are read and shuffled once; the pairs
+    are bounded by the field size and do not grow with the archive.
     """
-    entries = (
-        results.groupBy("race_id", "constructor_id", "driver_id")
-        .agg(F.min("position_order").alias("po"))
-        .join(races.select("race_id", "race_year"), ["race_id"])
+    entries = results.groupBy("race_id", "constructor_id", "driver_id").agg(F.min("position_order").alias("po"))
+    cars = entries.groupBy("race_id", "constructor_id").agg(
+        F.collect_list(F.struct("driver_id", "po")).alias("cars")
     )
-    a = entries.select("race_id", "constructor_id", "race_year", F.col("driver_id").alias("driver_a"), F.col("po").alias("po_a"))
-    b = entries.select("race_id", "constructor_id", F.col("driver_id").alias("driver_b"), F.col("po").alias("po_b"))
-    pairs = a.join(b, ["race_id", "constructor_id"]).where(F.col("driver_a") < F.col("driver_b"))
-    return pairs.groupBy("race_year", "constructor_id", "driver_a", "driver_b").agg(
+    pairs = cars.select("race_id", "constructor_id", F.explode(ordered_pairs(F.col("cars"), "driver_id")).alias("p"))
+    with_year = pairs.join(races.select("race_id", "race_year"), ["race_id"])
+    return with_year.groupBy(
+        "race_year", "constructor_id",
+        F.col("p.a.driver_id").alias("driver_a"), F.col("p.b.driver_id").alias("driver_b"),
+    ).agg(
         F.count(F.lit(1)).alias("races_together"),
-        F.count_if(F.col("po_a") < F.col("po_b")).alias("a_ahead"),
-        F.count_if(F.col("po_b") < F.col("po_a")).alias("b_ahead"),
+        F.count_if(F.col("p.a.po") < F.col("p.b.po")).alias("a_ahead"),
+        F.count_if(F.col("p.b.po") < F.col("p.a.po")).alias("b_ahead"),
     )
 
 

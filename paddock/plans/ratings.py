@@ -1,11 +1,8 @@
 """Driver ratings and a finishing model learned from the archive.
 
 * ``head_to_head_pagerank``: PageRank on the graph where each driver points
-  at the drivers who finished ahead of them, weighted by how often.  Edges
-  come from pairing finishers within a race (bounded by the field size);
-  the power iteration is a join and an aggregation per step on one row per
-  driver and one row per edge, with its state persisted and its lineage cut
-  by reliable checkpoints.
+  at the drivers who finished ahead of them, weighted by how often; the
+  power iteration works on race entries with running sums, never on pairs.
 * ``points_finish_model``: the chance of a top-ten finish from facts known
   before the start, learned with Spark ML's distributed logistic regression
   on earlier seasons and applied to later ones.
@@ -30,55 +27,48 @@ def finishing_order(results: DataFrame) -> DataFrame:
     return results.groupBy("race_id", "driver_id").agg(F.min("position_order").alias("po"))
 
 
-def beaten_by(order: DataFrame) -> DataFrame:
-    """Edges (a, b, w): b finished ahead of a in w races.
-
-    Pairs are formed within a race only, so each race contributes at most
-    field-size squared pairs, and they are aggregated map-side per edge.
-    """
-    a = order.select("race_id", F.col("driver_id").alias("a"), F.col("po").alias("po_a"))
-    b = order.select("race_id", F.col("driver_id").alias("b"), F.col("po").alias("po_b"))
-    return (
-        a.join(b, ["race_id"]).where(F.col("po_b") < F.col("po_a"))
-        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("w"))
-    )
-
-
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-             max_iter: int = 1000) -> DataFrame:
-    """Weighted PageRank over ``nodes`` (``id``) and ``edges`` (``a`` -> ``b``, weight ``w``).
-
-    Nodes without out-edges spread their score evenly over all nodes; scores
-    sum to 1.  Iterates until the total absolute change is below ``tol``.
-    Every step's scores are written to the run's staging folder and read
-    back, so the plan never grows with the number of steps and a lost
-    executor recomputes one step at most.  The only values brought to the
-    driver per step are two sums: the change and the dangling mass.
+def head_to_head_pagerank(results: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+                          max_iter: int = 1000) -> DataFrame:
+    """PageRank where each driver passes score to the drivers who finished ahead.
+
+    The edge weight w(a, b) counts the races where b finished ahead of a.
+    Edges are never materialized: in each race, what reaches b is the sum of
+    the shares of everyone who finished behind b, a running sum over the
+    race's finishing order.  A step is therefore a join of the entries with
+    the scores, two windows per race (a field of a few dozen) and a sum per
+    driver.  Drivers never beaten spread their score evenly; scores sum to
+    1.  Each step's scores are written to the run's staging folder and read
+    back, so the plan does not grow with the steps and a lost executor
+    recomputes one step at most; only two sums per step (the change and the
+    undistributed mass) reach the driver.
     """
-    spark = nodes.sparkSession
+    spark = results.sparkSession
     root = run_folder(spark, "pagerank")
-    wh, steps = sinks.Warehouse(spark, f"{root}/graph"), sinks.Warehouse(spark, f"{root}/steps")
-    n = nodes.count()
+    graph, steps = sinks.Warehouse(spark, f"{root}/graph"), sinks.Warehouse(spark, f"{root}/steps")
+    in_race = Window.partitionBy("race_id").orderBy("po")
+    entries = finishing_order(results).withColumn("ahead", F.rank().over(in_race) - 1)
+    out_w = entries.groupBy("driver_id").agg(F.sum("ahead").alias("out_w"))
+    entries = graph.stage(entries.join(out_w, ["driver_id"]).select("race_id", "driver_id", "po", "out_w"), "entries")
+    n = out_w.count()
     if n == 0:
-        return nodes.withColumn("score", F.lit(None).cast("double"))
-    out_w = edges.groupBy("a").agg(F.sum("w").alias("out_w"))
-    trans = wh.stage(edges.join(out_w, ["a"]).select("a", "b", (F.col("w") / F.col("out_w")).alias("p")), "transitions")
-    has_out = out_w.select(F.col("a").alias("id"), F.lit(True).alias("has_out"))
+        return out_w.select("driver_id", F.lit(None).cast("double").alias("score"))
     scores = steps.stage(
-        nodes.join(has_out, ["id"], "left")
-        .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("score")),
-        "scores",
+        out_w.select("driver_id", (F.col("out_w") > 0).alias("has_out"), F.lit(1.0 / n).alias("score")), "scores"
     )
     dangling = scores.where(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
+    behind = Window.partitionBy("race_id").orderBy(F.desc("po")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    tied = Window.partitionBy("race_id", "po")
     for _ in range(max_iter):
-        flow = (
-            scores.join(trans, scores["id"] == trans["a"])
-            .groupBy(F.col("b").alias("id")).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
+        shares = entries.join(scores.select("driver_id", "score"), ["driver_id"]).withColumn(
+            "share", F.when(F.col("out_w") > 0, F.col("score") / F.col("out_w")).otherwise(F.lit(0.0))
         )
+        received = shares.select(
+            "driver_id", (F.sum("share").over(behind) - F.sum("share").over(tied)).alias("inflow")
+        ).groupBy("driver_id").agg(F.sum("inflow").alias("inflow"))
         base = (1.0 - damping) / n + damping * dangling / n
         fresh = steps.stage(
-            scores.join(flow, ["id"], "left").select(
-                "id", "has_out", F.col("score").alias("old"),
+            scores.join(received, ["driver_id"], "left").select(
+                "driver_id", "has_out", F.col("score").alias("old"),
                 (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
             ),
             "scores",
@@ -87,19 +77,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             F.sum(F.abs(F.col("score") - F.col("old"))).alias("change"),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)).alias("dangling"),
         ).first()
-        scores = fresh.select("id", "has_out", "score")
+        scores = fresh.select("driver_id", "has_out", "score")
         dangling = stats["dangling"]
         steps.release_staged(keep_last=1)
         if stats["change"] < tol:
             break
-    return scores.select("id", "score")
-
-
-def head_to_head_pagerank(results: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
-    order = finishing_order(results)
-    nodes = order.select(F.col("driver_id").alias("id")).distinct()
-    ranked = pagerank(nodes, beaten_by(order), damping, tol)
-    return ranked.select(F.col("id").alias("driver_id"), "score")
+    return scores.select("driver_id", "score")
 
 
 # Finishing model -------------------------------------------------------------

@@ -49,9 +49,12 @@ def test_pagerank_small_graph(spark):
 def test_pagerank_on_archive(spark, sf001):
     lake = Lake(spark, sf001)
     got = {r.driver_id: r.score for r in ratings.run_head_to_head_pagerank(spark, sf001).collect()}
-    order = ratings.finishing_order(lake.processed("results"))
-    edges = [(r.a, r.b, r.w) for r in ratings.beaten_by(order).collect()]
-    nodes = {r.driver_id for r in order.select("driver_id").distinct().collect()}
+    order = [(r.race_id, r.driver_id, r.po) for r in ratings.finishing_order(lake.processed("results")).collect()]
+    by_race = {}
+    for race, driver, po in order:
+        by_race.setdefault(race, []).append((driver, po))
+    edges = [(a, b, 1) for field in by_race.values() for a, pa in field for b, pb in field if pb < pa]
+    nodes = {d for _, d, _ in order}
     want = _dense_pagerank(nodes, edges)
     assert set(got) == nodes
     for k in want:
