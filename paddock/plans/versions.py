@@ -104,7 +104,8 @@ def build_driver_history(spark: SparkSession, raw_dir: str) -> DriverHistory:
 
 
 def _history_out(df: DataFrame) -> DataFrame:
-    return df.select(*DRIVER_COLUMNS, *hist.VALIDITY)
+    """One row per continuous interval of one occurrence."""
+    return hist.expand_copies(df.select(*DRIVER_COLUMNS, *hist.VALIDITY, hist.COPIES))
 
 
 # Jobs over a feed archive ----------------------------------------------------

@@ -94,3 +94,22 @@ def test_adopt_keeps_rows(spark, sf001):
     assert adopted.where(F.col("from_version") != 0).count() == 0
     assert adopted.where(F.col("to_version").isNotNull()).count() == 0
     assert adopted.count() == adopted.select("driver_id").distinct().count()
+
+
+def test_copies_open_and_close_one_by_one(spark):
+    from collections import Counter
+
+    cols = ["k"]
+    schema = "k string"
+    h = spark.createDataFrame([], "k string, from_version int, to_version int, copies bigint")
+    for v, rows in enumerate([["X", "X", "Y"], ["X", "Y", "Z"], ["X", "X", "X"]]):
+        h = hist.record_version(h, spark.createDataFrame([(r,) for r in rows], schema), v, cols)
+    got = Counter(tuple(r) for r in hist.expand_copies(h, chunk=2).collect())
+    assert got == Counter({("X", 0, None): 1, ("X", 0, 1): 1, ("X", 2, None): 2, ("Y", 0, 2): 1, ("Z", 1, 2): 1})
+    versions = spark.createDataFrame(
+        [(v, dt.datetime(2025, 1, 1 + v), "WRITE", False) for v in range(3)], hist.VERSIONS_SCHEMA
+    )
+    at1 = Counter(r.k for r in hist.as_of_version(h, versions, 1, cols).collect())
+    assert at1 == Counter({"X": 1, "Y": 1, "Z": 1})
+    at2 = Counter(r.k for r in hist.as_of_version(h, versions, 2, cols).collect())
+    assert at2 == Counter({"X": 3})
