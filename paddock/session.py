@@ -54,14 +54,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Stored tables, staged intermediates and stream checkpoints of a run live
-    below it.  When the setting is absent (a local run), a private temporary
-    folder is used for this application instead.
+    below it.  When the setting is absent in a local run, a private temporary
+    folder is used for this application instead; on a cluster a machine-local
+    folder would not be shared, so the setting is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     app = spark.sparkContext.applicationId
     if app not in _local_roots:
         _local_roots[app] = tempfile.mkdtemp(prefix="paddock-")
