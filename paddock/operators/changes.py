@@ -22,31 +22,6 @@ class KeyConflictError(ValueError):
     """The source of a merge has NULL keys or several rows for one key."""
 
 
-def key_problems(source: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
-    """(rows with a NULL key, keys carrying more than one row), in one pass."""
-    per_key = source.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.first(any_null(keys)).alias("_null")
-    )
-    row = per_key.agg(
-        F.coalesce(F.sum(F.when(F.col("_null"), F.col("_n"))), F.lit(0)).alias("null_rows"),
-        F.count_if(F.col("_n") > 1).alias("dup_keys"),
-    ).first()
-    return int(row["null_rows"]), int(row["dup_keys"])
-
-
-def require_unique_keys(
-    source: DataFrame, keys: Sequence[str], what: str = "source", allow_null: bool = False
-) -> None:
-    nulls, dups = key_problems(source, keys)
-    if allow_null:
-        nulls = 0
-    if nulls or dups:
-        raise KeyConflictError(
-            f"{what}: {nulls} row(s) with a NULL key and {dups} key(s) with several rows "
-            f"on ({', '.join(keys)}); nothing was written"
-        )
-
-
 def one_row_per_key(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Collapse exact copies and flag keys whose rows differ, in one aggregation.
 
@@ -87,11 +62,6 @@ def stage_checked(wh: sinks.Warehouse, source: DataFrame, keys: Sequence[str], w
     return staged.drop("_conflict", "_null_key")
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact copies once."""
-    return df.dropDuplicates()
-
-
 def upsert_all(
     target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False
 ) -> DataFrame:

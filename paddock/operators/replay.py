@@ -47,8 +47,3 @@ def latest_drop(df: DataFrame, keys: Sequence[str] | None = None, date_col: str
     latest: Column = df.select(F.max(date_col)).scalar()
     rows = df.where(F.col(date_col) == latest)
     return rows.dropDuplicates([*keys, date_col]) if keys else rows.dropDuplicates()
-
-
-def drop_of(df: DataFrame, file_date: str, date_col: str = "file_date") -> DataFrame:
-    """Rows of one drop, exact copies once."""
-    return df.where(F.col(date_col) == F.lit(file_date)).dropDuplicates()

@@ -32,11 +32,6 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """A stored table exists once a write has committed into its folder."""
     p, fs = _hadoop_path(spark, path)
@@ -78,14 +73,6 @@ def create_table(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     _CREATED_HERE.add(path.rstrip("/"))
 
 
-def append_rows(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    """Append rows; duplicates are kept."""
-    writer = df.write.mode("append")
-    if by:
-        writer = writer.partitionBy(*by)
-    writer.parquet(path)
-
-
 def write_managed_table(df: DataFrame, name: str, mode: str = "overwrite", by: Sequence[str] = ()) -> None:
     """Create or replace a catalog-owned table."""
     writer = df.write.mode(mode).format("parquet")
@@ -173,14 +160,3 @@ class Warehouse:
             p, fs = _hadoop_path(self.spark, self._staged.pop(0))
             if fs.exists(p):
                 fs.delete(p, True)
-
-
-def drop_helper_columns(df: DataFrame, *names: str) -> DataFrame:
-    return df.drop(*[n for n in names if n in df.columns])
-
-
-def with_partition(df: DataFrame, column: str, expr) -> DataFrame:
-    """Add the partition column derived from the row's key."""
-    if expr is None:
-        return df
-    return df.withColumn(column, expr)
