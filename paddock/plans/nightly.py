@@ -187,26 +187,39 @@ def backfill_all_batches(spark: SparkSession, raw_dir: str, data_source: str = "
 
     Replaying drops in date order leaves, for each key, the latest drop's
     row; the bulk replay computes that state directly and writes each table
-    once.  Standings are computed from the rebuilt race results.
+    once.  The tables are independent and are written by concurrent Spark
+    jobs; standings follow from the rebuilt race results.
     """
     from paddock.plans.lake import Lake
 
     lake = Lake(spark, raw_dir, data_source)
     wh = open_warehouse(spark, "backfill")
-    for name, spec in fd.FEEDS.items():
+
+    def processed(name: str, spec: fd.Feed) -> None:
         rows = lake.processed(name)
         by = []
         if spec.partition:
             rows = rows.withColumn(spec.partition, spec.partition_expr())
             by = [spec.partition]
         sinks.create_table(rows, wh.path(PROCESSED, name), by)
-    rr = wh.stage(lake.race_results(), "race_results")
-    sinks.create_table(rr.withColumn("race_block", fd.race_block(F.col("result_race_id"))),
-                       wh.path(PRESENTATION, "race_results"), ["race_block"])
-    sinks.create_table(lake.calculated_race_results().withColumn("race_block", fd.race_block(F.col("race_id"))),
-                       wh.path(PRESENTATION, "calculated_race_results"), ["race_block"])
-    sinks.create_table(presentation.driver_standings(rr), wh.path(PRESENTATION, "driver_standings"), ["race_year"])
-    sinks.create_table(presentation.constructor_standings(rr), wh.path(PRESENTATION, "constructor_standings"), ["race_year"])
+
+    def race_results_table() -> None:
+        rr = lake.race_results().withColumn("race_block", fd.race_block(F.col("result_race_id")))
+        sinks.create_table(rr, wh.path(PRESENTATION, "race_results"), ["race_block"])
+
+    def scored_table() -> None:
+        scored = lake.calculated_race_results().withColumn("race_block", fd.race_block(F.col("race_id")))
+        sinks.create_table(scored, wh.path(PRESENTATION, "calculated_race_results"), ["race_block"])
+
+    _together(
+        *[lambda name=name, spec=spec: processed(name, spec) for name, spec in fd.FEEDS.items()],
+        race_results_table, scored_table,
+    )
+    stored_rr = presentation.read_table(wh, "race_results", presentation.RACE_RESULTS_COLUMNS)
+    _together(
+        lambda: sinks.create_table(presentation.driver_standings(stored_rr), wh.path(PRESENTATION, "driver_standings"), ["race_year"]),
+        lambda: sinks.create_table(presentation.constructor_standings(stored_rr), wh.path(PRESENTATION, "constructor_standings"), ["race_year"]),
+    )
     return table_counts(wh)
 
 
