@@ -98,3 +98,53 @@ def test_reports_over_published_tables_equal_replay(spark, sf001):
     a = reports.dominant_drivers(stored.calculated_race_results())
     b = reports.dominant_drivers(replayed.calculated_race_results())
     assert Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
+
+
+def _files(root):
+    import os
+
+    out = {}
+    for d, _, names in os.walk(root):
+        for n in names:
+            if n.endswith(".parquet"):
+                p = os.path.join(d, n)
+                out[os.path.relpath(p, root)] = os.path.getmtime(p)
+    return out
+
+
+def test_refresh_rewrites_only_touched_seasons(spark, odd_dir):
+    from paddock.sources.drops import FeedArchive
+
+    dates = FeedArchive(spark, odd_dir).drop_dates("results")
+    wh, source, _ = nightly._replay_presentation(
+        spark, odd_dir, until=dates[-2], tables=("race_results", "driver_standings")
+    )
+    path = wh.path(presentation.PRESENTATION, "driver_standings")
+    before = _files(path)
+    inputs = nightly.archive_drop_inputs(source, dates[-1])
+    rows = presentation.race_result_rows(
+        inputs["results"], inputs["races"], inputs["circuits"], inputs["drivers"], inputs["constructors"]
+    )
+    presentation.store_race_results(wh, rows)
+    touched = {
+        f"race_year={r.race_year}"
+        for r in wh.read(presentation.PRESENTATION, "race_results")
+        .where(F.col("file_date") == dates[-1]).select("race_year").distinct().collect()
+    }
+    presentation.refresh_standings(wh, dates[-1], "driver")
+    after = _files(path)
+    untouched_before = {k: v for k, v in before.items() if k.split("/")[0] not in touched}
+    untouched_after = {k: v for k, v in after.items() if k.split("/")[0] not in touched}
+    assert touched and untouched_before and untouched_before == untouched_after
+
+
+def test_empty_drop_changes_nothing(spark, scratch):
+    from paddock.operators import changes, sinks
+
+    wh = sinks.Warehouse(spark, scratch)
+    rows = spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], "k long, part long, v string")
+    changes.merge_into(wh, "t", "x", rows, ["k"], "part")
+    before = _files(wh.path("t", "x"))
+    changes.merge_into(wh, "t", "x", rows.limit(0), ["k"], "part")
+    assert _files(wh.path("t", "x")) == before
+    assert wh.read("t", "x").count() == 2
