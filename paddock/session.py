@@ -37,6 +37,7 @@ def local_session(app: str = "paddock", cores: int = 8, shuffle_partitions: int
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="paddock-warehouse-"))
     )
     for k, v in JOB_SETTINGS.items():
         builder = builder.config(k, v)

@@ -40,9 +40,17 @@ def external_json_table(spark: SparkSession, name: str, ddl: str, path: str, mul
     return external_table(spark, name, ddl, path, "json", options)
 
 
+def ensure_database(spark: SparkSession, database: str) -> None:
+    """Create the database if missing, located in the shared checkpoint folder."""
+    from paddock.session import checkpoint_root
+
+    location = f"{checkpoint_root(spark)}/paddock/catalog/{database}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quote(location)}")
+
+
 def register_landed_drop(spark: SparkSession, landing_root: str, file_date: str, database: str = "raw") -> list[str]:
     """Declare the eight feeds of one landed drop as ``<database>.<feed>`` tables."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    ensure_database(spark, database)
     names = []
     for spec in fd.FEEDS.values():
         fmt, options = _FORMATS[spec.reader]
@@ -54,7 +62,7 @@ def register_landed_drop(spark: SparkSession, landing_root: str, file_date: str,
 
 def register_archive(spark: SparkSession, archive_root: str, database: str = "raw") -> list[str]:
     """Declare the eight archived feeds (every drop, with ``file_date``) as tables."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    ensure_database(spark, database)
     names = []
     for spec in fd.FEEDS.values():
         path = f"{archive_root.rstrip('/')}/{spec.name}.parquet"
