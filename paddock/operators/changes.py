@@ -150,6 +150,7 @@ def merge_into(
     merge=None,
     create=None,
     null_safe: bool = False,
+    prune_by: str = "values",
 ) -> None:
     """Upsert ``source`` into a stored table, rewriting only touched partitions.
 
@@ -162,6 +163,13 @@ def merge_into(
 
     ``merge(target, source)`` defaults to replacing whole rows; ``create(source)``
     shapes the first load (default: the source as it is).
+
+    ``prune_by="values"`` reads the target through a literal list of the
+    touched partition values, which Spark prunes at planning time; the list
+    has one entry per touched partition folder (metadata the driver lists
+    anyway).  ``prune_by="join"`` keeps the touched values in Spark and
+    semi-joins them instead, never bringing them to the driver, at the cost
+    of scanning every partition of the target.
     """
     wh = wh.session()
     path = wh.path(layer, table)
@@ -176,8 +184,7 @@ def merge_into(
         return
     target = wh.spark.read.parquet(path)
     if partition:
-        touched = staged.select(partition).distinct()
-        target = target.join(touched, [partition], "left_semi")
+        target = read_touched(target, staged.select(partition).distinct(), partition, prune_by)
     if merge is None:
         merged = upsert_all(target, staged, keys, null_safe=null_safe)
     else:
@@ -191,6 +198,16 @@ def merge_into(
     wh.release_staged()
 
 
+def read_touched(target: DataFrame, touched: DataFrame, partition: str, prune_by: str = "values") -> DataFrame:
+    """The rows of ``target`` in the partitions listed by ``touched`` (see ``merge_into``)."""
+    if prune_by == "join":
+        return target.join(touched, [partition], "left_semi")
+    if prune_by != "values":
+        raise ValueError(f"prune_by must be 'values' or 'join', not {prune_by!r}")
+    values = [row[0] for row in touched.collect()]
+    return target.where(F.col(partition).isin(values))
+
+
 def rewrite_partitions(
     wh: sinks.Warehouse,
     layer: str,
@@ -208,7 +225,7 @@ def rewrite_partitions(
     current = wh.spark.read.parquet(path)
     touched = current.where(F.coalesce(touched_predicate, F.lit(False))).select(partition).distinct()
     touched = wh.stage(touched, f"{table}-touched")
-    before = current.join(touched, [partition], "left_semi")
+    before = read_touched(current, touched, partition, "values")
     after = wh.stage(change(before), f"{table}-rewrite")
     sinks.overwrite_partitions(after, path, [partition])
     emptied = touched.join(after.select(partition).distinct(), [partition], "left_anti")

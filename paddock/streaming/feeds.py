@@ -63,7 +63,7 @@ def merge_latest(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence
         return
     target = spark.read.parquet(path)
     touched = staged.select("race_block").distinct()
-    current = target.join(touched, ["race_block"], "left_semi").select(*staged.columns)
+    current = changes.read_touched(target, touched, "race_block").select(*staged.columns)
     merged = replay.last_row_per_key(current.unionByName(staged), list(keys), ["file_date"])
     sinks.overwrite_partitions(merged, path, ["race_block"])
 
@@ -108,7 +108,7 @@ def start_leaderboard(spark: SparkSession, landing: str, table: str, checkpoint:
             return
         target = spark.read.parquet(table)
         touched = staged.select("race_block").distinct()
-        current = target.join(touched, ["race_block"], "left_semi").select(*staged.columns)
+        current = changes.read_touched(target, touched, "race_block").select(*staged.columns)
         merged = changes.upsert_all(current, staged, ["race_id", "driver_id"])
         sinks.overwrite_partitions(merged, table, ["race_block"])
         staging.release_staged()
@@ -148,17 +148,22 @@ def start_results(spark: SparkSession, landing: str, table: str, checkpoint: str
                                "results-groups")
         group_keys = ["file_date", "race_id", "driver_id"]
         if sinks.table_exists(spark, by_drop_path):
-            displaced = spark.read.parquet(by_drop_path).join(groups.select(*group_keys), group_keys, "left_semi")
+            blocks = groups.select("race_block").distinct()
+            displaced = changes.read_touched(spark.read.parquet(by_drop_path), blocks, "race_block").join(
+                groups.select(*group_keys), group_keys, "left_semi"
+            )
             affected = groups.select(*RESULT_KEYS).unionByName(displaced.select(*RESULT_KEYS)).distinct()
             affected = staging.stage(affected.withColumn("race_block", fd.race_block(F.col("race_id"))), "results-affected")
             target = spark.read.parquet(by_drop_path)
-            part = target.join(groups.select("race_block").distinct(), ["race_block"], "left_semi")
+            part = changes.read_touched(target, groups.select("race_block").distinct(), "race_block")
             merged = changes.upsert_all(part, groups.select(*part.columns), group_keys)
             sinks.overwrite_partitions(merged, by_drop_path, ["race_block"])
         else:
             sinks.create_table(groups, by_drop_path, ["race_block"])
             affected = staging.stage(groups.select(*RESULT_KEYS, "race_block").distinct(), "results-affected")
-        by_drop = spark.read.parquet(by_drop_path)
+        by_drop = changes.read_touched(
+            spark.read.parquet(by_drop_path), affected.select("race_block").distinct(), "race_block"
+        )
         fresh = replay.last_row_per_key(
             by_drop.join(affected.select(*RESULT_KEYS), list(RESULT_KEYS), "left_semi"), list(RESULT_KEYS), ["file_date"]
         )
@@ -168,7 +173,7 @@ def start_results(spark: SparkSession, landing: str, table: str, checkpoint: str
         else:
             target = spark.read.parquet(table)
             blocks = affected.select("race_block").distinct()
-            current = target.join(blocks, ["race_block"], "left_semi")
+            current = changes.read_touched(target, blocks, "race_block")
             kept = current.join(affected.select(*RESULT_KEYS), list(RESULT_KEYS), "left_anti")
             sinks.overwrite_partitions(kept.unionByName(fresh.select(*kept.columns)), table, ["race_block"])
         staging.release_staged()
