@@ -148,3 +148,36 @@ def test_empty_drop_changes_nothing(spark, scratch):
     changes.merge_into(wh, "t", "x", rows.limit(0), ["k"], "part")
     assert _files(wh.path("t", "x")) == before
     assert wh.read("t", "x").count() == 2
+
+
+class _FlakySource:
+    """A drop source whose one feed fails until it is switched on (made up for the test)."""
+
+    def __init__(self, inner, broken: str):
+        self.inner, self.broken = inner, broken
+
+    def drop(self, name, file_date):
+        if name == self.broken:
+            raise OSError(f"{name} drop not readable")
+        return self.inner.drop(name, file_date)
+
+
+def test_rerun_after_a_failed_feed_completes_the_drop(spark, sf001):
+    from collections import Counter
+
+    from paddock.plans import ingest
+    from paddock.plans.ingest import Batch
+    from paddock.sources.drops import FeedArchive
+
+    source = FeedArchive(spark, sf001)
+    first = source.drop_dates()[0]
+    wh = nightly.open_warehouse(spark, "flaky")
+    with pytest.raises(RuntimeError, match="lap_times"):
+        ingest.ingest_batch(spark, _FlakySource(source, "lap_times"), wh, Batch(first))
+    assert wh.exists("processed", "results") and not wh.exists("processed", "lap_times")
+    ingest.ingest_batch(spark, source, wh, Batch(first))
+    snapshot = {n: Counter(map(tuple, ingest.read_processed(wh, n).drop(*LINEAGE).collect())) for n in ("results", "lap_times")}
+    counts = {r.feed: r.row_count for r in ingest.ingest_batch(spark, source, wh, Batch(first)).collect()}
+    again = {n: Counter(map(tuple, ingest.read_processed(wh, n).drop(*LINEAGE).collect())) for n in ("results", "lap_times")}
+    assert snapshot == again
+    assert counts["lap_times"] == sum(snapshot["lap_times"].values())
