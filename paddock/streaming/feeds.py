@@ -36,13 +36,38 @@ RESULT_COLUMNS = [
 LEADERBOARD_COLUMNS = ["race_id", "driver_id", "last_lap", "position"]
 
 
-def read_landing(spark: SparkSession, name: str, folder: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over a landing folder of one feed's drops (Parquet with ``file_date``)."""
+# The drop date in a landed file's path: <root>/<file_date>/<feed file>/...
+DROP_DATE_IN_PATH = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+
+
+def read_landing(spark: SparkSession, name: str, folder: str, files_per_trigger: int | None = None,
+                 layout: str = "rows") -> DataFrame:
+    """A file stream of one feed's drops.
+
+    ``layout="rows"``: Parquet files in ``folder`` whose rows carry
+    ``file_date``.  ``layout="native"``: the loaders' landing zone
+    ``<folder>/<file_date>/<feed file>`` in the feed's own format (CSV, JSON
+    lines or multi-line JSON); the drop date is taken from each file's path.
+    """
     spec = fd.feed(name)
-    reader = spark.readStream.schema(f"{spec.ddl}, file_date STRING")
+    if layout == "rows":
+        reader = spark.readStream.schema(f"{spec.ddl}, file_date STRING")
+    elif layout == "native":
+        reader = spark.readStream.schema(spec.ddl)
+    else:
+        raise ValueError(f"layout must be 'rows' or 'native', not {layout!r}")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    if layout == "rows":
+        return reader.parquet(folder)
+    pattern = f"{folder.rstrip('/')}/*/{spec.landing_file}"
+    if spec.reader in ("csv", "csv_folder"):
+        raw = reader.option("header", spec.reader == "csv").csv(pattern)
+    elif spec.reader == "json":
+        raw = reader.json(pattern)
+    else:
+        raw = reader.option("multiLine", True).option("recursiveFileLookup", True).json(pattern)
+    return raw.withColumn("file_date", F.regexp_extract(F.col("_metadata.file_path"), DROP_DATE_IN_PATH, 1))
 
 
 def _shape(batch: DataFrame, name: str) -> DataFrame:
@@ -69,7 +94,8 @@ def merge_latest(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence
 
 
 def start_lap_times(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                    files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                    files_per_trigger: int | None = None, available_now: bool = True,
+                    layout: str = "rows") -> StreamingQuery:
     """Stream lap-time drops into ``table``: one current row per race, driver and lap."""
     staging = sinks.Warehouse(spark, f"{checkpoint}/staging")
 
@@ -78,14 +104,15 @@ def start_lap_times(spark: SparkSession, landing: str, table: str, checkpoint: s
         merge_latest(spark, table, rows, LAP_KEYS, staging)
         staging.release_staged()
 
-    writer = read_landing(spark, "lap_times", landing, files_per_trigger).writeStream.foreachBatch(upsert)
+    writer = read_landing(spark, "lap_times", landing, files_per_trigger, layout).writeStream.foreachBatch(upsert)
     writer = writer.option("checkpointLocation", f"{checkpoint}/lap_times")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def start_leaderboard(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                      files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                      files_per_trigger: int | None = None, available_now: bool = True,
+                      layout: str = "rows") -> StreamingQuery:
     """Each driver's highest lap seen and that lap's position (from its latest drop).
 
     The aggregation keeps one small state row per (race, driver) in the
@@ -94,7 +121,7 @@ def start_leaderboard(spark: SparkSession, landing: str, table: str, checkpoint:
     never lowers ``last_lap``.
     """
     staging = sinks.Warehouse(spark, f"{checkpoint}/staging")
-    laps = _shape(read_landing(spark, "lap_times", landing, files_per_trigger), "lap_times")
+    laps = _shape(read_landing(spark, "lap_times", landing, files_per_trigger, layout), "lap_times")
     board = laps.groupBy("race_id", "driver_id").agg(
         F.max(F.struct("lap", "file_date", "position")).alias("_best")
     ).select("race_id", "driver_id", F.col("_best.lap").alias("last_lap"), F.col("_best.position").alias("position"))
@@ -121,7 +148,7 @@ def start_leaderboard(spark: SparkSession, landing: str, table: str, checkpoint:
 
 def start_results(spark: SparkSession, landing: str, table: str, checkpoint: str,
                   files_per_trigger: int | None = None, available_now: bool = True,
-                  late_drop_delay: str = "7 days") -> StreamingQuery:
+                  late_drop_delay: str = "7 days", layout: str = "rows") -> StreamingQuery:
     """Stream results drops into ``table`` with the batch load's semantics.
 
     Streaming state keeps, per (drop, race, driver), the row with the lowest
@@ -134,7 +161,7 @@ def start_results(spark: SparkSession, landing: str, table: str, checkpoint: str
     """
     staging = sinks.Warehouse(spark, f"{checkpoint}/staging")
     by_drop_path = f"{checkpoint}/results_by_drop"
-    raw = read_landing(spark, "results", landing, files_per_trigger)
+    raw = read_landing(spark, "results", landing, files_per_trigger, layout)
     rows = _shape(raw, "results").select(*RESULT_COLUMNS).withColumn(
         "_drop_ts", F.to_timestamp("file_date")
     ).withWatermark("_drop_ts", late_drop_delay)
