@@ -19,7 +19,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Tables whose folders this process created; emptied partitions are removed
 # only from these.
