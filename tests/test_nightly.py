@@ -181,3 +181,42 @@ def test_rerun_after_a_failed_feed_completes_the_drop(spark, sf001):
     again = {n: Counter(map(tuple, ingest.read_processed(wh, n).drop(*LINEAGE).collect())) for n in ("results", "lap_times")}
     assert snapshot == again
     assert counts["lap_times"] == sum(snapshot["lap_times"].values())
+
+
+class _TamperedSource:
+    """Wraps a source and alters one feed's drop (made up for the test)."""
+
+    def __init__(self, inner, name, change):
+        self.inner, self.name, self.change = inner, name, change
+
+    def drop(self, name, file_date):
+        df = self.inner.drop(name, file_date)
+        return self.change(df) if name == self.name else df
+
+
+@pytest.mark.parametrize(
+    "name,change",
+    [
+        ("pit_stops", lambda df: df.unionByName(df.limit(1).withColumn("milliseconds", F.col("milliseconds") + 1))),
+        ("lap_times", lambda df: df.unionByName(df.limit(1).withColumn("position", F.col("position") + 1))),
+        ("results", lambda df: df.unionByName(
+            df.limit(1).withColumns({"resultId": F.lit(None).cast("bigint"), "driverId": F.lit(-1).cast("bigint")})
+        )),
+    ],
+    ids=["pit_stop_conflict", "lap_conflict", "result_null_key"],
+)
+def test_bad_drop_fails_and_leaves_table_unchanged(spark, sf001, name, change):
+    from collections import Counter
+
+    from paddock.plans import ingest
+    from paddock.plans.ingest import Batch
+    from paddock.sources.drops import FeedArchive
+
+    source = FeedArchive(spark, sf001)
+    dates = source.drop_dates(name)
+    wh = nightly.open_warehouse(spark, "tampered")
+    ingest.ingest_feed(spark, source, wh, name, Batch(dates[0]))
+    before = Counter(map(tuple, ingest.read_processed(wh, name).collect()))
+    with pytest.raises(KeyConflictError):
+        ingest.ingest_feed(spark, _TamperedSource(source, name, change), wh, name, Batch(dates[1]))
+    assert Counter(map(tuple, ingest.read_processed(wh, name).collect())) == before
