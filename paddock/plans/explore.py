@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import scalar
+from paddock.operators.ranking import global_rank
 from paddock.plans.archive_sql import (
     PROCESSED_CIRCUITS_SQL,
     PROCESSED_DRIVERS_SQL,
@@ -105,12 +106,15 @@ def nationalities_with_many_drivers(drivers: DataFrame, min_count: int = 100) ->
 
 
 def drivers_rank_by_age(drivers: DataFrame) -> DataFrame:
-    """Competition rank within nationality, youngest first; unknown birth dates last."""
-    w = Window.partitionBy("nationality").orderBy(F.desc_nulls_last("dob"))
-    return (
-        drivers.select("driver_id", "nationality", "name", "dob", F.rank().over(w).alias("age_rank"))
-        .orderBy(F.asc_nulls_first("nationality"), "age_rank", "driver_id")
-    )
+    """Competition rank within nationality, youngest first; unknown birth dates last.
+
+    A nationality may hold a large share of all drivers, so the rank is
+    computed from counts per birth date spread over tasks rather than by
+    sorting a whole nationality in one.
+    """
+    ranked = global_rank(drivers.select("driver_id", "nationality", "name", "dob"), "dob", "age_rank",
+                         groups=["nationality"])
+    return ranked.orderBy(F.asc_nulls_first("nationality"), "age_rank", "driver_id")
 
 
 # Circuits and races: the join family -----------------------------------------

@@ -3,17 +3,19 @@
 All reports read ``calculated_race_results`` (one row per top-ten finish,
 scored ``11 - position``) and compute three measures per driver or team:
 ``total_races`` (scored finishes, not races entered), ``total_points`` and
-``avg_points``.  Ranks are competition ranks over the aggregated rows; the
-global rank window runs on one row per driver or team, never on results.
+``avg_points``.  All-time ranks are competition ranks over the aggregated
+rows, computed by ``operators.ranking.global_rank`` without sorting every
+row in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.operators.ranking import global_rank
 from paddock.plans.archive_sql import CALCULATED_RACE_RESULTS_SQL, RACE_RESULTS_SQL
 
 
@@ -58,8 +60,9 @@ def dominant_teams_in_era(scored: DataFrame, first_year: int = 2011, last_year:
 def ranked(scored: DataFrame, key: str, rank_name: str, min_races: int) -> DataFrame:
     """``dominant`` plus an all-time competition rank by average."""
     base = measures(scored, [key]).where(F.col("total_races") >= min_races)
-    w = Window.orderBy(F.desc("avg_points"))
-    return base.withColumn(rank_name, F.rank().over(w)).orderBy(rank_name, F.asc_nulls_first(key))
+    return global_rank(base, "avg_points", rank_name).select(
+        key, "total_races", "total_points", "avg_points", rank_name
+    ).orderBy(rank_name, F.asc_nulls_first(key))
 
 
 def ranked_drivers(scored: DataFrame, min_races: int = 50) -> DataFrame:
@@ -73,8 +76,9 @@ def ranked_teams(scored: DataFrame, min_races: int = 100) -> DataFrame:
 def ranked_driver_seasons(scored: DataFrame) -> DataFrame:
     """Measures per season and driver, ranked across all seasons together."""
     base = measures(scored, ["race_year", "driver_name"])
-    w = Window.orderBy(F.desc("avg_points"))
-    return base.withColumn("driver_rank", F.rank().over(w)).orderBy("race_year", F.desc("avg_points"))
+    return global_rank(base, "avg_points", "driver_rank").select(
+        "race_year", "driver_name", "total_races", "total_points", "avg_points", "driver_rank"
+    ).orderBy("race_year", F.desc("avg_points"))
 
 
 def top_k_with_ties(ranked_rows: DataFrame, rank_col: str, k: int) -> DataFrame:

@@ -109,3 +109,34 @@ def test_delete_keeps_rows_where_predicate_is_null(spark):
 def test_empty_season_list(spark):
     rr = spark.createDataFrame([(2020, "A", "x", "T", 1.0, 1)], RR_SCHEMA)
     assert presentation.season_filter(rr, []).count() == 0
+
+
+def test_global_rank_matches_window_rank(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from paddock.operators.ranking import global_rank
+
+    rnd = random.Random(7)
+    rows = [(i, float(rnd.choice([1.5, 2.0, 2.0, 3.25, 7.0, 7.0, 7.0, 9.5]) + rnd.randint(0, 40))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, v double")
+    want = {r.id: r.r for r in df.withColumn("r", F.rank().over(Window.orderBy(F.desc("v")))).collect()}
+    got = {r.id: r.r for r in global_rank(df, "v", "r", partitions=7).collect()}
+    assert got == want
+
+
+def test_grouped_rank_with_nulls_matches_window_rank(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from paddock.operators.ranking import global_rank
+
+    rnd = random.Random(11)
+    rows = [(i, rnd.choice(["a", "b", None]), rnd.choice([None, 1, 2, 2, 3, 5, 8])) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, g string, v int")
+    w = Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))
+    want = {r.id: r.r for r in df.withColumn("r", F.rank().over(w)).collect()}
+    got = {r.id: r.r for r in global_rank(df, "v", "r", partitions=5, groups=["g"]).collect()}
+    assert got == want
