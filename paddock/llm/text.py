@@ -128,11 +128,13 @@ def ngram_hashes(values: np.ndarray, n: int) -> np.ndarray:
     """Hash of each ``n`` consecutive values (those that cross rows included)."""
     if len(values) < n:
         return np.zeros(0, dtype=np.uint64)
-    size = len(values) - n + 1
-    out = values[:size].copy()
-    for k in range(1, n):
-        out *= np.uint64(_BASE)
-        out += values[k : k + size]
+    out, have = values, 1
+    while have < n:  # append the same hashes shifted, or a single value
+        more, by = (out, have) if 2 * have <= n else (values, 1)
+        size = len(values) - have - by + 1
+        out = out[:size] * np.uint64(pow(_BASE, by, 1 << 64))
+        out += more[have : have + size]
+        have += by
     return mix(out)
 
 
