@@ -31,7 +31,7 @@ from paddock.llm.text import FOLD, SPACED, mix, ngram_hashes, range_hash, text_b
 from paddock.session import run_folder
 
 SHINGLE = 5
-CELLS = 64
+LEAST_CELLS = 64
 SETS = "doc_id long, n_shingles long, content long, cells binary"
 
 
@@ -83,6 +83,20 @@ def _signatures(sets: list[np.ndarray], band: np.ndarray) -> tuple[np.ndarray, n
     return of[kept], mix(content[kept] + mix(place + np.uint64(1)))
 
 
+def _cells(shingles: np.ndarray) -> bytes:
+    """A histogram of a set with 4 to 8 shingles a cell; more cells refine fewer."""
+    cells = max(LEAST_CELLS, 1 << max(0, (len(shingles) - 1) // 8).bit_length())
+    return np.minimum(np.bincount((shingles % np.uint64(cells)).astype(np.int64), minlength=cells), 255).astype(np.uint8).tobytes()
+
+
+def _folded(histograms: list[bytes], cells: int) -> np.ndarray:
+    """Histograms with at least ``cells`` cells, brought down to as many."""
+    out = np.zeros((len(histograms), cells), dtype=np.int32)
+    for k, h in enumerate(histograms):
+        out[k] = np.frombuffer(h, np.uint8).reshape(-1, cells).sum(axis=0, dtype=np.int32)
+    return out
+
+
 def _describe(docs: DataFrame) -> DataFrame:
     """Size, content hash and a coarse histogram of every document's set."""
 
@@ -92,7 +106,7 @@ def _describe(docs: DataFrame) -> DataFrame:
             for _, sets in _shingles(batch.column(1)):
                 n += [len(s) for s in sets]
                 content.append(_content(sets).view(np.int64))
-                cells += [np.minimum(np.bincount((s % np.uint64(CELLS)).astype(np.int64), minlength=CELLS), 65535).astype(np.uint16).tobytes() for s in sets]
+                cells += map(_cells, sets)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(np.concatenate(content) if content else [], pa.int64()), pa.array(cells, pa.binary())],
                 names=["doc_id", "n_shingles", "content", "cells"],
@@ -130,26 +144,58 @@ def _sign(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, "signature long, content long")
 
 
-def _linked(pairs: DataFrame, features: DataFrame) -> DataFrame:
+def _plausible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose histograms allow a link."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, one, other, n = batch.columns
+            cells = [min(len(x.as_py()), len(y.as_py())) for x, y in zip(one, other)]
+            apart = [int(np.abs(_folded([x.as_py()], c) - _folded([y.as_py()], c)).sum()) for x, y, c in zip(one, other, cells)]
+            near = pa.array(7 * np.array(apart, dtype=np.int64) <= n.to_numpy())
+            yield pa.RecordBatch.from_arrays([a.filter(near), b.filter(near)], names=["a", "b"])
+
+    side = lambda name: classes.select(F.col("content").alias(name), F.col("n").alias(f"_n{name}"), F.col("cells").alias(f"_{name}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return both.select("a", "b", "_a", "_b", F.col("_na") + F.col("_nb")).mapInArrow(judge, "a long, b long")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of sets that are similar enough, judged on their shingles."""
-    side = lambda name: features.select(F.col("content").alias(name), F.col("shingles").alias(f"_{name}"))
+    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "content")
+    readers = classes.join(wanted, "content").select("content", "reader")
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, found in _shingles(batch.column(1)):
+                mine = batch.column(0).slice(row, len(found))
+                # Of documents that share an id, only those with this very set.
+                own = pa.array(_content(found).view(np.int64) == mine.to_numpy())
+                made = pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([mine.filter(own), made.filter(own)], names=["content", "shingles"])
+
+    texts = docs.join(readers, F.col("doc_id") == F.col("reader")).select("content", "text")
+    shingles = texts.mapInArrow(features, "content long, shingles array<long>")
+    side = lambda name: shingles.select(F.col("content").alias(name), F.col("shingles").alias(f"_{name}"))
     both = F.size(F.array_intersect("_a", "_b"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").where(100 * both >= 75 * (F.size("_a") + F.size("_b") - both)).select("a", "b")
+    alike = 100 * both >= 75 * (F.size("_a") + F.size("_b") - both)
+    return pairs.join(side("b"), "b").join(side("a"), "a").where(alike).select("a", "b").distinct()
 
 
 def _still_apart(groups: DataFrame) -> DataFrame:
     """Pairs within a signature's group whose components differ and whose histograms allow a link."""
 
     def compare(rows: list[tuple]) -> pa.RecordBatch | None:
+        rows.sort(key=lambda r: r[2])
         content, root, n = (np.array([r[k] for r in rows], dtype=np.int64) for k in range(3))
-        cells = np.frombuffer(b"".join(r[3] for r in rows), np.uint16).reshape(len(rows), CELLS).astype(np.int32)
-        order = np.argsort(n, kind="stable")
-        content, root, n, cells = content[order], root[order], n[order], cells[order]
+        cells = np.array([len(r[3]) for r in rows])  # rises with the size
+        levels = {c: _folded([r[3] for r in rows[np.searchsorted(cells, c) :]], c) for c in np.unique(cells).tolist()}
         a, b = [], []
         for k in range(len(rows) - 1):
             upto = np.searchsorted(n, n[k] * 4 // 3, side="right")
             near = np.flatnonzero(root[k + 1 : upto] != root[k]) + k + 1
-            near = near[7 * np.abs(cells[near] - cells[k]).sum(axis=1) <= n[near] + n[k]]
+            level, shift = levels[int(cells[k])], np.searchsorted(cells, cells[k])
+            near = near[7 * np.abs(level[near - shift] - level[k - shift]).sum(axis=1) <= n[near] + n[k]]
             a.append(np.full(len(near), content[k]))
             b.append(content[near])
         a, b = np.concatenate(a), np.concatenate(b)
@@ -189,20 +235,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "groups",
     )
     classes = sets.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("reader"), F.first("n_shingles").alias("n"), F.first("cells").alias("cells"))
-    readers = classes.join(groups.select("content").distinct(), "content").select("content", "reader")
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, found in _shingles(batch.column(1)):
-                mine = batch.column(0).slice(row, len(found))
-                yield pa.RecordBatch.from_arrays([mine, pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))], names=["content", "shingles"])
-
-    texts = docs.join(readers, F.col("doc_id") == F.col("reader")).select("content", "text")
-    shingles = stored(texts.mapInArrow(features, "content long, shingles array<long>").dropDuplicates(["content"]), "shingles")
 
     leaders = groups.where("lead != content").groupBy("content", "lead").count()
     leaders = leaders.groupBy("content").agg(F.max_by("lead", F.struct("count", "lead")).alias("lead"))
-    links = stored(_linked(leaders.select(F.col("lead").alias("a"), F.col("content").alias("b")), shingles), "links-to-leaders")
+    led = stored(_plausible(leaders.select(F.col("lead").alias("a"), F.col("content").alias("b")), classes), "leaders")
+    links = stored(_linked(led, docs, classes), "links-to-leaders")
 
     roots = components(links)
     placed = groups.select("signature", "content").join(roots, F.col("content") == F.col("node"), "left").select(
@@ -210,7 +247,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     apart = placed.select("*", F.min("root").over(same).alias("_low"), F.max("root").over(same).alias("_high")).where("_low < _high")
     described = apart.join(classes.select("content", "n", "cells"), "content").select("signature", "content", "root", "n", "cells")
-    more = stored(_linked(_still_apart(described), shingles), "links-between")
+    more = stored(_linked(stored(_still_apart(described), "apart"), docs, classes), "links-between")
     if more.limit(1).count():
         roots = components(links.unionByName(more))
 
