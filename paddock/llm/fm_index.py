@@ -13,25 +13,20 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     Separators count as different from each other, so no comparison runs past one.
     """
     n = len(symbols)
-    rank = symbols.astype(np.int64) + n
+    key = symbols.astype(np.int64) + n
     gaps = np.flatnonzero(symbols == 0)
-    rank[gaps] = np.arange(len(gaps))
-    order = np.argsort(rank, kind="stable")
+    key[gaps] = np.arange(len(gaps))
     width = 1
     while True:
-        ahead = np.full(n, -1, dtype=np.int64)
-        if width > 1:
-            half = width // 2
-            ahead[: n - half] = rank[half:]
-            order = np.lexsort((ahead, rank))
-        new = np.zeros(n, dtype=np.int64)
-        step = rank[order][1:] != rank[order][:-1]
-        if width > 1:
-            step |= ahead[order][1:] != ahead[order][:-1]
-        new[order[1:]] = np.cumsum(step)
-        rank = new
+        order = np.argsort(key)
+        ordered = key[order]
+        rank = np.zeros(n, dtype=np.int64)
+        rank[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
         if n == 0 or rank[order[-1]] == n - 1:
             return order
+        # Rank by twice as many symbols: the own half first, then the half ahead.
+        key = rank * (n + 1)
+        key[: n - width] += rank[width:] + 1
         width *= 2
 
 

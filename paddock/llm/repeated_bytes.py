@@ -28,9 +28,9 @@ from paddock.llm.seeds import extended, find_seeds, marked, with_ranges
 from paddock.llm.text import BYTE_VALUES, covered, runs, text_blocks
 
 LENGTH = 100
-SEED_BYTES = 16
+SEED_BYTES = 32  # long enough that unrelated texts rarely share one
 CROWD = 20_000  # occurrences of a seed that one task settles
-TASK_BYTES = 1 << 20  # text sorted at once
+TASK_BYTES = 1 << 18  # text sorted at once
 ORDER = ["doc_id", "at"]
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
