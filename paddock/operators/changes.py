@@ -177,6 +177,9 @@ def merge_into(
         source = source.withColumn(partition, partition_expr)
     staged = stage_checked(wh, source, keys, table, allow_null=null_safe)
     by = [partition] if partition else []
+    if staged.isEmpty():  # nothing to merge, and no table can be created without rows
+        wh.release_staged()
+        return
     if not sinks.table_exists(wh.spark, path):
         first = create(staged) if create else staged
         sinks.create_table(first, path, by)
@@ -229,5 +232,8 @@ def rewrite_partitions(
     after = wh.stage(change(before), f"{table}-rewrite")
     sinks.overwrite_partitions(after, path, [partition])
     emptied = touched.join(after.select(partition).distinct(), [partition], "left_anti")
-    sinks.remove_empty_partitions(wh.spark, path, partition, emptied)
+    if not emptied.isEmpty() and not sinks.remove_empty_partitions(wh.spark, path, partition, emptied):
+        # Folders of an earlier run are not deleted one by one: write the table anew without them.
+        rest = wh.spark.read.parquet(path).join(emptied, [partition], "left_anti").select(*current.columns)
+        sinks.create_table(wh.stage(rest, f"{table}-rest"), path, [partition])
     wh.release_staged()

@@ -100,8 +100,13 @@ def expand_copies(df: DataFrame, chunk: int = 100_000) -> DataFrame:
     return both.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(COPIES))).alias("_copy")).drop("_copy")
 
 
+def in_utc(ts: dt.datetime) -> dt.datetime:
+    """A time with its zone; times without one are UTC, whatever zone the process is in."""
+    return ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)
+
+
 def version_row(spark: SparkSession, version: int, committed_at: dt.datetime, operation: str) -> DataFrame:
-    return spark.createDataFrame([(version, committed_at, operation, False)], VERSIONS_SCHEMA)
+    return spark.createDataFrame([(version, in_utc(committed_at), operation, False)], VERSIONS_SCHEMA)
 
 
 def _versions_meta(versions: DataFrame) -> list:
@@ -130,13 +135,11 @@ def as_of_version(history: DataFrame, versions: DataFrame, version: int, columns
 
 
 def version_at(versions: DataFrame, ts: dt.datetime) -> int:
-    """The last version committed at or before ``ts``."""
-    meta = _versions_meta(versions)
-    eligible = [r["version"] for r in meta if r["committed_at"] <= ts]
-    if not eligible:
-        first = meta[0]["committed_at"] if meta else None
-        raise VersionError(f"{ts} is before the first recorded version ({first})")
-    return max(eligible)
+    """The last version committed at or before ``ts`` (UTC unless it names a zone)."""
+    found = versions.where(F.col("committed_at") <= F.lit(in_utc(ts))).agg(F.max("version")).first()[0]
+    if found is None:
+        raise VersionError(f"{ts} is before the first recorded version")
+    return found
 
 
 def as_of_timestamp(history: DataFrame, versions: DataFrame, ts: dt.datetime, columns: Sequence[str]) -> DataFrame:
@@ -195,7 +198,7 @@ def purge_history(history: DataFrame, versions: DataFrame, now: dt.datetime, ret
         raise ValueError(
             f"retaining {retain_hours} hours is below the {MIN_RETAIN_HOURS}-hour minimum; pass force=True"
         )
-    cutoff = now - dt.timedelta(hours=retain_hours)
+    cutoff = in_utc(now) - dt.timedelta(hours=retain_hours)
     expired = versions.where(F.col("committed_at") < F.lit(cutoff)).select(F.col("version").alias("to_version"))
     gone = history.join(expired, ["to_version"], "left_semi")
     kept = history.join(expired, ["to_version"], "left_anti")

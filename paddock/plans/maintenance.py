@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.scalar import position_score
-from paddock.operators import changes, sinks
+from paddock.operators import changes, replay, sinks
 from paddock.plans import nightly
 from paddock.plans.archive_sql import PROCESSED_RESULTS_SQL
 from paddock.plans.ingest import PROCESSED
@@ -70,7 +70,8 @@ def drivers_merge(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = nightly.open_warehouse(spark, "drivers-merge")
     for d in source.drop_dates("drivers"):
         day = F.lit(dt.date.fromisoformat(d))
-        drop = source.drop("drivers", d).dropDuplicates().select(
+        # Rows that differ in any column conflict, also in columns the target leaves out.
+        drop = changes.stage_checked(wh, source.drop("drivers", d), ["driverId"], "drivers drop").select(
             F.col("driverId").alias("driver_id"), "dob",
             F.col("name.forename").alias("forename"), F.col("name.surname").alias("surname"),
             day.alias("created_date"), F.lit(None).cast("date").alias("updated_date"),
@@ -88,8 +89,38 @@ def drivers_merge(spark: SparkSession, raw_dir: str) -> DataFrame:
     return wh.read("demo", "drivers_merge").select(*MERGE_COLUMNS)
 
 
+FIRST_RESULT_COLUMNS = [
+    "race_id", "driver_id", "result_id", "constructor_id", "position", "position_text", "position_order", "points", "file_date",
+]
+
+
+def first_published_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each race's results as first published: drops only add missing race-driver pairs."""
+    source = FeedArchive(spark, raw_dir)
+    wh = nightly.open_warehouse(spark, "first-published")
+    pair = ["race_id", "driver_id"]
+    for d in source.drop_dates("results"):
+        drop = source.drop("results", d).select(
+            F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), F.col("resultId").alias("result_id"),
+            F.col("constructorId").alias("constructor_id"), "position", F.col("positionText").alias("position_text"),
+            F.col("positionOrder").alias("position_order"), "points", F.lit(d).alias("file_date"),
+        )
+        changes.merge_into(
+            wh, "published", "first_results", replay.first_row_per_key(drop, pair, ["result_id"]), pair,
+            "race_block", fd.race_block(F.col("race_id")), merge=lambda old, new: changes.insert_missing(old, new, pair),
+        )
+    return wh.read("published", "first_results").select(*FIRST_RESULT_COLUMNS)
+
+
 # Reference SQL (DuckDB) ------------------------------------------------------
 
+FIRST_PUBLISHED_RESULTS_SQL = """
+SELECT raceId AS race_id, driverId AS driver_id, resultId AS result_id, constructorId AS constructor_id, position,
+       positionText AS position_text, positionOrder AS position_order, points, file_date
+FROM results
+QUALIFY row_number() OVER (PARTITION BY raceId, driverId ORDER BY file_date, resultId) = 1
+"""
+
 UPDATE_POINTS_WHERE_SQL = f"""
 SELECT result_id, race_id, driver_id, position,
        CASE WHEN position <= 10 THEN CAST(11 - position AS FLOAT) ELSE points END AS points

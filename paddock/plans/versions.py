@@ -29,7 +29,7 @@ DRIVER_SCHEMA = (
 
 def drop_commit_time(file_date: str) -> dt.datetime:
     """A drop's version is committed at its date, midnight UTC."""
-    return dt.datetime.fromisoformat(file_date).replace(tzinfo=None)
+    return dt.datetime.fromisoformat(file_date).replace(tzinfo=dt.timezone.utc)
 
 
 def driver_snapshot(source, file_date: str) -> DataFrame:
@@ -121,7 +121,7 @@ def run_drivers_as_of_version(spark: SparkSession, raw_dir: str, version: int =
 
 def run_drivers_as_of_timestamp(spark: SparkSession, raw_dir: str, ts: dt.datetime | None = None) -> DataFrame:
     """Drivers as they were at ``ts`` (default: now, the latest version)."""
-    ts = ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    ts = ts or dt.datetime.now(dt.timezone.utc)
     return build_driver_history(spark, raw_dir).as_of_timestamp(ts)
 
 
@@ -136,14 +136,14 @@ def run_restore_deleted_drivers(spark: SparkSession, raw_dir: str, version: int
     restored = dh.wh.stage(
         hist.restore_deleted(dh.history(), dh.versions(), version, ["driver_id"], DRIVER_COLUMNS), "restored"
     )
-    new_version = dh.commit(restored, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), f"RESTORE version {version}")
+    new_version = dh.commit(restored, dt.datetime.now(dt.timezone.utc), f"RESTORE version {version}")
     return dh.as_of_version(new_version)
 
 
 def run_purge_history(spark: SparkSession, raw_dir: str, now: dt.datetime | None = None,
                       retain_hours: float = hist.MIN_RETAIN_HOURS, force: bool = False) -> DataFrame:
     """Erase superseded driver states older than the window; return the remaining history."""
-    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = now or dt.datetime.now(dt.timezone.utc)
     dh = build_driver_history(spark, raw_dir)
     dh.purge(now, retain_hours, force)
     return _history_out(dh.history())
@@ -157,6 +157,6 @@ def run_adopt_parquet(spark: SparkSession, raw_dir: str) -> DataFrame:
     stored = ["driver_id", "driver_ref", "number", "code", "name", "dob", "nationality"]
     adopted = hist.adopt(drivers.select(*stored))
     sinks.create_table(adopted, wh.path(HISTORY, "drivers"))
-    versions = hist.version_row(spark, 0, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), "CONVERT")
+    versions = hist.version_row(spark, 0, dt.datetime.now(dt.timezone.utc), "CONVERT")
     sinks.create_table(versions, wh.path(HISTORY, "drivers_versions"))
     return wh.read(HISTORY, "drivers").select(*stored, *hist.VALIDITY)

@@ -17,7 +17,7 @@ neither loses nor doubles anything.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,64 +148,45 @@ def start_leaderboard(spark: SparkSession, landing: str, table: str, checkpoint:
 
 def start_results(spark: SparkSession, landing: str, table: str, checkpoint: str,
                   files_per_trigger: int | None = None, available_now: bool = True,
-                  late_drop_delay: str = "7 days", layout: str = "rows") -> StreamingQuery:
+                  layout: str = "rows") -> StreamingQuery:
     """Stream results drops into ``table`` with the batch load's semantics.
 
-    Streaming state keeps, per (drop, race, driver), the row with the lowest
-    result id seen so far, so a drop split over several micro-batches is
-    reduced as a whole.  Each micro-batch's changed groups are merged into a
-    per-drop table; the result keys they touch (including ids they displace)
-    are then recomputed from it, latest drop first, and replaced in
-    ``table``.  State of a drop is dropped once drops more than
-    ``late_drop_delay`` newer have arrived.
+    A per-drop table keeps, for each drop, race and driver, the row with the
+    lowest result id seen so far.  Each micro-batch merges its rows into that
+    table and then recomputes all rows of the races it touches.  Both steps
+    give the same tables when they are repeated, so a stop between them is
+    mended by the restart, and drops may arrive in any order, however late.
     """
     staging = sinks.Warehouse(spark, f"{checkpoint}/staging")
     by_drop_path = f"{checkpoint}/results_by_drop"
-    raw = read_landing(spark, "results", landing, files_per_trigger, layout)
-    rows = _shape(raw, "results").select(*RESULT_COLUMNS).withColumn(
-        "_drop_ts", F.to_timestamp("file_date")
-    ).withWatermark("_drop_ts", late_drop_delay)
-    value_cols = [c for c in RESULT_COLUMNS if c not in ("race_id", "driver_id", "file_date")]
-    reduced = rows.groupBy("_drop_ts", "file_date", "race_id", "driver_id").agg(
-        F.min(F.struct(*value_cols)).alias("_row")
-    ).select("file_date", "race_id", "driver_id", *[F.col(f"_row.{c}").alias(c) for c in value_cols])
+    group_keys = ["file_date", "race_id", "driver_id"]
+    value_cols = [c for c in RESULT_COLUMNS if c not in group_keys]
+
+    def lowest(rows: DataFrame) -> DataFrame:
+        kept = rows.groupBy("race_block", *group_keys).agg(F.min(F.struct(*value_cols)).alias("_row"))
+        return kept.select(*group_keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols], "race_block")
+
+    def merged(path: str, fresh: DataFrame, blocks: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        if sinks.table_exists(spark, path):
+            current = changes.read_touched(spark.read.parquet(path), blocks, "race_block").select(*fresh.columns)
+            sinks.overwrite_partitions(combine(current, fresh), path, ["race_block"])
+        else:
+            sinks.create_table(fresh, path, ["race_block"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        groups = staging.stage(batch.select(*RESULT_COLUMNS).withColumn("race_block", fd.race_block(F.col("race_id"))),
-                               "results-groups")
-        group_keys = ["file_date", "race_id", "driver_id"]
-        if sinks.table_exists(spark, by_drop_path):
+        rows = _shape(batch, "results").select(*RESULT_COLUMNS).withColumn("race_block", fd.race_block(F.col("race_id")))
+        groups = staging.stage(lowest(rows), "results-groups")
+        if not groups.isEmpty():
             blocks = groups.select("race_block").distinct()
-            displaced = changes.read_touched(spark.read.parquet(by_drop_path), blocks, "race_block").join(
-                groups.select(*group_keys), group_keys, "left_semi"
-            )
-            affected = groups.select(*RESULT_KEYS).unionByName(displaced.select(*RESULT_KEYS)).distinct()
-            affected = staging.stage(affected.withColumn("race_block", fd.race_block(F.col("race_id"))), "results-affected")
-            target = spark.read.parquet(by_drop_path)
-            part = changes.read_touched(target, groups.select("race_block").distinct(), "race_block")
-            merged = changes.upsert_all(part, groups.select(*part.columns), group_keys)
-            sinks.overwrite_partitions(merged, by_drop_path, ["race_block"])
-        else:
-            sinks.create_table(groups, by_drop_path, ["race_block"])
-            affected = staging.stage(groups.select(*RESULT_KEYS, "race_block").distinct(), "results-affected")
-        by_drop = changes.read_touched(
-            spark.read.parquet(by_drop_path), affected.select("race_block").distinct(), "race_block"
-        )
-        fresh = replay.last_row_per_key(
-            by_drop.join(affected.select(*RESULT_KEYS), list(RESULT_KEYS), "left_semi"), list(RESULT_KEYS), ["file_date"]
-        )
-        fresh = staging.stage(fresh, "results-fresh")
-        if not sinks.table_exists(spark, table):
-            sinks.create_table(fresh, table, ["race_block"])
-        else:
-            target = spark.read.parquet(table)
-            blocks = affected.select("race_block").distinct()
-            current = changes.read_touched(target, blocks, "race_block")
-            kept = current.join(affected.select(*RESULT_KEYS), list(RESULT_KEYS), "left_anti")
-            sinks.overwrite_partitions(kept.unionByName(fresh.select(*kept.columns)), table, ["race_block"])
+            merged(by_drop_path, groups, blocks, lambda old, new: lowest(old.unionByName(new)))
+            races = groups.select("race_id").distinct()
+            by_drop = changes.read_touched(spark.read.parquet(by_drop_path), blocks, "race_block")
+            fresh = replay.last_row_per_key(by_drop.join(races, ["race_id"], "left_semi"), list(RESULT_KEYS), ["file_date"])
+            fresh = staging.stage(fresh, "results-fresh")
+            merged(table, fresh, blocks, lambda old, new: old.join(races, ["race_id"], "left_anti").unionByName(new))
         staging.release_staged()
 
-    writer = reduced.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = read_landing(spark, "results", landing, files_per_trigger, layout).writeStream.foreachBatch(upsert)
     writer = writer.option("checkpointLocation", f"{checkpoint}/results")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

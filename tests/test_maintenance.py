@@ -33,5 +33,33 @@ def test_delete_removes_emptied_partition_folder(spark, scratch):
     assert os.path.exists(f"{wh.path('t', 'r')}/part=1")
 
 
+def test_delete_in_a_later_process_leaves_no_rows(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from paddock.operators import changes, sinks
+
+    wh = sinks.Warehouse(spark, scratch)
+    rows = spark.createDataFrame([(1, 1, 11), (2, 1, 3), (3, 2, 12)], "id long, part long, position int")
+    sinks.create_table(rows, wh.path("t", "r"), ["part"])
+    sinks._CREATED_HERE.clear()  # as in a process that did not create the table
+    beyond = F.col("position") > 10
+    changes.rewrite_partitions(wh, "t", "r", lambda df: changes.delete_where(df, beyond), beyond, "part")
+    assert [r.id for r in wh.read("t", "r").collect()] == [2]
+
+
+def test_empty_first_drop_does_not_spoil_the_table(spark, scratch):
+    from paddock.operators import changes, sinks
+
+    wh = sinks.Warehouse(spark, scratch)
+    rows = spark.createDataFrame([(1, 1, "a")], "id long, part long, v string")
+    for drop in (rows.limit(0), rows, rows.limit(0)):
+        changes.merge_into(wh, "t", "r", drop, ["id"], "part")
+    assert [r.v for r in wh.read("t", "r").collect()] == ["a"]
+
+
+def test_first_published_results(spark, odd_dir):
+    assert_same(maintenance.first_published_results(spark, odd_dir), odd_dir, maintenance.FIRST_PUBLISHED_RESULTS_SQL)
+
+
 def test_drivers_merge(spark, odd_dir):
     assert_same(maintenance.drivers_merge(spark, odd_dir), odd_dir, maintenance.DRIVERS_MERGE_SQL)

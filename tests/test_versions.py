@@ -113,3 +113,19 @@ def test_copies_open_and_close_one_by_one(spark):
     assert at1 == Counter({"X": 1, "Y": 1, "Z": 1})
     at2 = Counter(r.k for r in hist.as_of_version(h, versions, 2, cols).collect())
     assert at2 == Counter({"X": 3})
+
+
+def test_times_are_utc_in_any_time_zone(spark, monkeypatch):
+    import time
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        noon = dt.datetime(2025, 3, 9, 12)
+        log = hist.version_row(spark, 0, noon, "a").union(hist.version_row(spark, 1, noon + dt.timedelta(hours=2), "b"))
+        assert [r.at for r in log.selectExpr("date_format(committed_at, 'HH:mm') at").collect()] == ["12:00", "14:00"]
+        for ts in (dt.datetime(2025, 3, 9, 13), dt.datetime(2025, 3, 9, 13, tzinfo=dt.timezone.utc)):
+            assert hist.version_at(log, ts) == 0
+    finally:
+        monkeypatch.undo()
+        time.tzset()
