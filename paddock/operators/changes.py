@@ -196,8 +196,7 @@ def merge_into(
     if partition:
         sinks.overwrite_partitions(merged, path, by)
     else:
-        rewritten = wh.stage(merged, f"{table}-merged")
-        sinks.create_table(rewritten, path)
+        wh.replace(layer, table, merged)
     wh.release_staged()
 
 
@@ -235,5 +234,5 @@ def rewrite_partitions(
     if not emptied.isEmpty() and not sinks.remove_empty_partitions(wh.spark, path, partition, emptied):
         # Folders of an earlier run are not deleted one by one: write the table anew without them.
         rest = wh.spark.read.parquet(path).join(emptied, [partition], "left_anti").select(*current.columns)
-        sinks.create_table(wh.stage(rest, f"{table}-rest"), path, [partition])
+        wh.replace(layer, table, rest, [partition])
     wh.release_staged()

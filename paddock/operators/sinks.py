@@ -9,8 +9,10 @@ used carelessly and are avoided here:
   overwrites are path writes with ``partitionOverwriteMode=dynamic``, which
   replace exactly the partitions present in the written rows.
 
-Parquet has no atomic multi-file commit: these operations assume a single
-writer per table, and a failed write is repaired by rerunning it.
+Parquet has no atomic multi-file commit, so these operations assume a single
+writer per table.  ``Warehouse.replace`` gives each new state of a whole table
+a folder of its own, which counts once its write has committed; a write that
+stops leaves the state before it in place, and the job can be run again.
 """
 
 from __future__ import annotations
@@ -65,7 +67,7 @@ def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
 
 def create_table(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Create (or fully replace) a table folder from rows not read from it."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if by:
         writer = writer.partitionBy(*by)
     writer.parquet(path)
@@ -119,6 +121,9 @@ def remove_empty_partitions(spark: SparkSession, path: str, column: str, emptied
 class Warehouse:
     """Stored tables under one root: ``<root>/<layer>/<table>`` Parquet folders.
 
+    A table that was replaced lives in ``<table>.state-<n>``; the committed
+    state with the highest number is the current one.
+
     Also hands out staging folders: writing an intermediate result there and
     reading it back cuts its lineage, so a lost executor recomputes from the
     staged files rather than from the raw input, and a source that is read
@@ -130,8 +135,32 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._staged: list[str] = []
 
+    def _states(self, layer: str, table: str) -> dict[int, str]:
+        base = f"{self.root}/{layer}/{table}"
+        p, fs = _hadoop_path(self.spark, f"{base}.state-*")
+        numbers = [int(f.getPath().getName().rsplit("-", 1)[1]) for f in fs.globStatus(p) or ()]
+        return {0: base} | {n: f"{base}.state-{n}" for n in numbers}
+
     def path(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}"
+        """The folder of the table's current state."""
+        states = self._states(layer, table)
+        return states[max((n for n in states if n and table_exists(self.spark, states[n])), default=0)]
+
+    def replace(self, layer: str, table: str, rows: DataFrame, by: Sequence[str] = ()) -> None:
+        """Replace a whole table by ``rows``, which may be read from it.
+
+        The former state is removed afterwards if this process wrote it; states
+        of earlier processes stay until they are cleaned up by hand.
+        """
+        old = self.path(layer, table)
+        if not table_exists(self.spark, old):
+            create_table(rows, old, by)
+            return
+        create_table(rows, f"{self.root}/{layer}/{table}.state-{max(self._states(layer, table)) + 1}", by)
+        if old in _CREATED_HERE:
+            p, fs = _hadoop_path(self.spark, old)
+            fs.delete(p, True)
+            _CREATED_HERE.discard(old)
 
     def session(self) -> "Warehouse":
         """The same tables with a staging list of its own, for one job or one thread."""

@@ -81,10 +81,8 @@ def ingest_feed(spark: SparkSession, source, wh: sinks.Warehouse, name: str, bat
     """Load one drop of one feed into its stored processed table."""
     spec = fd.feed(name)
     rows = drop_rows(source, name, batch)
-    path = wh.path(PROCESSED, name)
     if spec.kind == "snapshot":
-        by = [spec.partition] if spec.partition else []
-        sinks.create_table(rows, path, by)
+        wh.replace(PROCESSED, name, rows, [spec.partition] if spec.partition else [])
     else:
         changes.merge_into(wh, PROCESSED, name, rows, spec.keys, spec.partition, spec.partition_expr())
 

@@ -209,13 +209,15 @@ def store_calculated(wh: sinks.Warehouse, rows: DataFrame, now=None) -> None:
 def refresh_standings(wh: sinks.Warehouse, file_date: str, entity: str) -> None:
     """Recompute the seasons a drop touched, from all their results, and upsert them.
 
-    The touched seasons stay a DataFrame (a semi join), never a Python list;
+    The touched seasons stay a DataFrame (a semi join), never a Python list.
+    They are broadcast, at most one number per season, so that results are
+    summed up before they are shuffled and no task gets a whole season;
     only those seasons' partitions of the standings table are rewritten.
     Groups that vanished from a touched season keep their stored row.
     """
     rr = wh.read(PRESENTATION, "race_results")
     touched = rr.where(F.col("file_date") == F.lit(file_date)).select("race_year").distinct()
-    seasons = rr.join(touched, ["race_year"], "left_semi")
+    seasons = rr.join(F.broadcast(touched), ["race_year"], "left_semi")
     if entity == "driver":
         table, fresh, keys = "driver_standings", driver_standings(seasons), DRIVER_STANDING_KEYS
     elif entity == "constructor":

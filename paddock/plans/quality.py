@@ -154,10 +154,12 @@ def orphan_facts(tables: dict[str, DataFrame]) -> DataFrame:
     out = None
     for fact, col, dim, dim_col in ORPHAN_CHECKS:
         ids = tables[dim].select(F.col(dim_col).alias(col)).distinct()
-        orphans = tables[fact].select(col).join(ids, [col], "left_anti")
+        # Counted per id first, so that an id with very many rows is one row in the join.
+        counted = tables[fact].groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
+        orphans = counted.join(ids, [col], "left_anti")
         one = orphans.agg(
             F.lit(fact).alias("table_name"), F.lit(col).alias("column_name"),
-            F.count(F.lit(1)).alias("orphan_rows"), F.count_distinct(col).alias("orphan_ids"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphan_rows"), F.count(col).alias("orphan_ids"),
         )
         out = one if out is None else out.unionByName(one)
     return out

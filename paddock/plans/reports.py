@@ -89,12 +89,12 @@ def top_k_with_ties(ranked_rows: DataFrame, rank_col: str, k: int) -> DataFrame:
 def trend(scored: DataFrame, key: str, top: DataFrame) -> DataFrame:
     """Season-by-season measures of the chosen drivers or teams.
 
-    The chosen names are a semi join (an IN subquery), so the scored rows are
-    filtered where they are and only the matches are aggregated.  A NULL
-    name never matches, as with ``IN``.
+    Seasons are aggregated before the names are matched, so a name with very
+    many rows is one row per season in the join.  A NULL name never matches.
     """
-    chosen = scored.join(top.select(key).where(F.col(key).isNotNull()), [key], "left_semi")
-    return measures(chosen, ["race_year", key]).orderBy("race_year", F.desc("avg_points"), key)
+    seasons = measures(scored, ["race_year", key])
+    chosen = seasons.join(top.select(key).where(F.col(key).isNotNull()), [key], "left_semi")
+    return chosen.orderBy("race_year", F.desc("avg_points"), key)
 
 
 def top_driver_trend(scored: DataFrame, k: int = 10, min_races: int = 50) -> DataFrame:

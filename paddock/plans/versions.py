@@ -62,11 +62,12 @@ class DriverHistory:
         return self.spark.read.parquet(self.versions_path)
 
     def _save(self, history: DataFrame, versions: DataFrame) -> None:
-        # Both are rewritten from staged copies, never from themselves.
+        # Both may read both tables, so they are computed before either is replaced.
+        # A version counts once the second table lists it; until then a rerun records it again.
         staged_h = self.wh.stage(history, "drivers-history")
         staged_v = self.wh.stage(versions, "drivers-versions")
-        sinks.create_table(staged_h, self.history_path)
-        sinks.create_table(staged_v, self.versions_path)
+        self.wh.replace(HISTORY, "drivers", staged_h)
+        self.wh.replace(HISTORY, "drivers_versions", staged_v)
         self.wh.release_staged()
 
     def commit(self, snapshot: DataFrame, committed_at: dt.datetime, operation: str) -> int:

@@ -47,13 +47,27 @@ def test_empty_season_list_gives_no_rows(spark, odd_dir):
     assert explore.run_driver_season_points_rank(spark, odd_dir, years=[]).count() == 0
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "right", "full", "semi", "anti"])
-def test_season_comparison_join_types(spark, odd_dir, how):
-    df = explore.run_season_comparison(spark, odd_dir, 2018, 2020, how)
-    assert df.columns == [
+@pytest.mark.parametrize("how,expected", [
+    ("inner", [("Both", 10.0, 30.0)]),
+    ("left", [("Both", 10.0, 30.0), ("First", 5.0, None), (None, 1.0, None)]),
+    ("right", [("Both", 10.0, 30.0), ("Second", None, 7.0), (None, None, 2.0)]),
+    ("full", [("Both", 10.0, 30.0), ("First", 5.0, None), ("Second", None, 7.0), (None, 1.0, None), (None, None, 2.0)]),
+    ("semi", [("Both", 10.0, None)]),
+    ("anti", [("First", 5.0, None), (None, 1.0, None)]),
+])
+def test_season_comparison_join_types(spark, how, expected):
+    rows = [
+        (2018, "Both", 10.0), (2018, "First", 5.0), (2018, None, 1.0), (2019, "First", 9.0),
+        (2020, "Both", 30.0), (2020, "Second", 7.0), (2020, None, 2.0),
+    ]
+    standings = spark.createDataFrame(
+        [(year, name, "X", points, 0, 1) for year, name, points in rows],
+        "race_year int, driver_name string, driver_nationality string, total_points double, wins long, rank int",
+    )
+    out = explore.season_comparison(standings, 2018, 2020, how)
+    assert out.columns == [
         "driver_name", "a_nationality", "a_total_points", "a_wins", "a_rank",
         "b_nationality", "b_total_points", "b_wins", "b_rank",
     ]
-    n = df.count()
-    full = explore.run_season_comparison(spark, odd_dir, 2018, 2020, "full").count()
-    assert n <= full
+    found = [(r.driver_name, r.a_total_points, r.b_total_points) for r in out.collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from paddock.plans import maintenance
 from tests.oracle import assert_same
 
@@ -57,6 +59,29 @@ def test_empty_first_drop_does_not_spoil_the_table(spark, scratch):
     assert [r.v for r in wh.read("t", "r").collect()] == ["a"]
 
 
+def test_stopped_rewrite_loses_nothing(spark, scratch, monkeypatch):
+    from paddock.operators import changes, sinks
+
+    wh = sinks.Warehouse(spark, scratch)
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, v string")
+    changes.merge_into(wh, "t", "r", rows, ["id"], None)
+    create = sinks.create_table
+
+    def stop(df, path, by=()):
+        create(df.limit(1), path, by)
+        os.remove(f"{path}/_SUCCESS")  # made up for the test: some files are written, the commit is not
+        raise RuntimeError("stopped")
+
+    more = spark.createDataFrame([(3, "new"), (4, "d")], "id long, v string")
+    monkeypatch.setattr(sinks, "create_table", stop)
+    with pytest.raises(RuntimeError):
+        changes.merge_into(wh, "t", "r", more, ["id"], None)
+    monkeypatch.undo()
+    assert sorted(r.v for r in wh.read("t", "r").collect()) == ["a", "b", "c"]
+    changes.merge_into(wh, "t", "r", more, ["id"], None)
+    assert sorted(r.v for r in sinks.Warehouse(spark, scratch).read("t", "r").collect()) == ["a", "b", "d", "new"]
+
+
 def test_first_published_results(spark, odd_dir):
     assert_same(maintenance.first_published_results(spark, odd_dir), odd_dir, maintenance.FIRST_PUBLISHED_RESULTS_SQL)
 
