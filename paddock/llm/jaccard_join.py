@@ -31,8 +31,8 @@ from paddock.llm.text import FOLD, SPACED, mix, ngram_hashes, range_hash, text_b
 from paddock.session import run_folder
 
 SHINGLE = 5
-LEAST_CELLS = 64
-SETS = "doc_id long, n_shingles long, content long, cells binary"
+LEAST_BITS = 512
+SETS = "doc_id long, n_shingles long, content long, parity binary"
 
 
 def _shingles(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -83,33 +83,37 @@ def _signatures(sets: list[np.ndarray], band: np.ndarray) -> tuple[np.ndarray, n
     return of[kept], mix(content[kept] + mix(place + np.uint64(1)))
 
 
-def _cells(shingles: np.ndarray) -> bytes:
-    """A histogram of a set with 4 to 8 shingles a cell; more cells refine fewer."""
-    cells = max(LEAST_CELLS, 1 << max(0, (len(shingles) - 1) // 8).bit_length())
-    return np.minimum(np.bincount((shingles % np.uint64(cells)).astype(np.int64), minlength=cells), 255).astype(np.uint8).tobytes()
+def _parity(shingles: np.ndarray) -> bytes:
+    """A bitmap with 2 to 4 bits a shingle: whether an odd number of the set's shingles falls on a bit.
+
+    Each shingle in only one of two sets changes one bit, so their bitmaps
+    differ in no more bits than the sets do in shingles.
+    """
+    bits = max(LEAST_BITS, 1 << (2 * len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
-def _folded(histograms: list[bytes], cells: int) -> np.ndarray:
-    """Histograms with at least ``cells`` cells, brought down to as many."""
-    out = np.zeros((len(histograms), cells), dtype=np.int32)
-    for k, h in enumerate(histograms):
-        out[k] = np.frombuffer(h, np.uint8).reshape(-1, cells).sum(axis=0, dtype=np.int32)
+def _folded(bitmaps: list[bytes], size: int) -> np.ndarray:
+    """Bitmaps of at least ``size`` bytes, brought down to as many."""
+    out = np.zeros((len(bitmaps), size // 8), dtype=np.uint64)
+    for k, b in enumerate(bitmaps):
+        np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, size // 8), axis=0, out=out[k])
     return out
 
 
 def _describe(docs: DataFrame) -> DataFrame:
-    """Size, content hash and a coarse histogram of every document's set."""
+    """Size, content hash and parity bitmap of every document's set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, content, cells = [], [], []
+            n, content, parity = [], [], []
             for _, sets in _shingles(batch.column(1)):
                 n += [len(s) for s in sets]
                 content.append(_content(sets).view(np.int64))
-                cells += map(_cells, sets)
+                parity += map(_parity, sets)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(np.concatenate(content) if content else [], pa.int64()), pa.array(cells, pa.binary())],
-                names=["doc_id", "n_shingles", "content", "cells"],
+                [batch.column(0), pa.array(n, pa.int64()), pa.array(np.concatenate(content) if content else [], pa.int64()), pa.array(parity, pa.binary())],
+                names=["doc_id", "n_shingles", "content", "parity"],
             )
 
     return docs.mapInArrow(describe, SETS)
@@ -145,17 +149,19 @@ def _sign(docs: DataFrame) -> DataFrame:
 
 
 def _plausible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose histograms allow a link."""
+    """The pairs ``a, b`` whose bitmaps allow a link."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b, one, other, n = batch.columns
-            cells = [min(len(x.as_py()), len(y.as_py())) for x, y in zip(one, other)]
-            apart = [int(np.abs(_folded([x.as_py()], c) - _folded([y.as_py()], c)).sum()) for x, y, c in zip(one, other, cells)]
+            apart = [
+                int(np.bitwise_count(np.bitwise_xor(*_folded([x, y], min(len(x), len(y))))).sum())
+                for x, y in zip(one.to_pylist(), other.to_pylist())
+            ]
             near = pa.array(7 * np.array(apart, dtype=np.int64) <= n.to_numpy())
             yield pa.RecordBatch.from_arrays([a.filter(near), b.filter(near)], names=["a", "b"])
 
-    side = lambda name: classes.select(F.col("content").alias(name), F.col("n").alias(f"_n{name}"), F.col("cells").alias(f"_{name}"))
+    side = lambda name: classes.select(F.col("content").alias(name), F.col("n").alias(f"_n{name}"), F.col("parity").alias(f"_{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     return both.select("a", "b", "_a", "_b", F.col("_na") + F.col("_nb")).mapInArrow(judge, "a long, b long")
 
@@ -183,19 +189,20 @@ def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _still_apart(groups: DataFrame) -> DataFrame:
-    """Pairs within a signature's group whose components differ and whose histograms allow a link."""
+    """Pairs within a signature's group whose components differ and whose bitmaps allow a link."""
 
     def compare(rows: list[tuple]) -> pa.RecordBatch | None:
         rows.sort(key=lambda r: r[2])
         content, root, n = (np.array([r[k] for r in rows], dtype=np.int64) for k in range(3))
-        cells = np.array([len(r[3]) for r in rows])  # rises with the size
-        levels = {c: _folded([r[3] for r in rows[np.searchsorted(cells, c) :]], c) for c in np.unique(cells).tolist()}
+        width = np.array([len(r[3]) for r in rows])  # rises with the size of the set
+        levels = {w: _folded([r[3] for r in rows[np.searchsorted(width, w) :]], w) for w in np.unique(width).tolist()}
         a, b = [], []
         for k in range(len(rows) - 1):
             upto = np.searchsorted(n, n[k] * 4 // 3, side="right")
             near = np.flatnonzero(root[k + 1 : upto] != root[k]) + k + 1
-            level, shift = levels[int(cells[k])], np.searchsorted(cells, cells[k])
-            near = near[7 * np.abs(level[near - shift] - level[k - shift]).sum(axis=1) <= n[near] + n[k]]
+            level, shift = levels[int(width[k])], np.searchsorted(width, width[k])
+            differ = np.bitwise_count(level[near - shift] ^ level[k - shift]).sum(axis=1, dtype=np.int64)
+            near = near[7 * differ <= n[near] + n[k]]
             a.append(np.full(len(near), content[k]))
             b.append(content[near])
         a, b = np.concatenate(a), np.concatenate(b)
@@ -229,14 +236,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(_describe(docs), "sets")
 
     same = Window.partitionBy("signature")
-    lead = F.min("content").over(same)
+    shared = F.min("content").over(same) != F.max("content").over(same)
     groups = stored(
-        _sign(docs).select("signature", "content", lead.alias("lead"), F.max("content").over(same).alias("_last")).where("lead < _last").drop("_last").distinct(),
+        _sign(docs).select("signature", "content", shared.alias("_shared"), F.count(F.lit(1)).over(same).alias("size")).where("_shared").drop("_shared").distinct(),
         "groups",
     )
-    classes = sets.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("reader"), F.first("n_shingles").alias("n"), F.first("cells").alias("cells"))
+    classes = sets.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("reader"), F.first("n_shingles").alias("n"), F.first("parity").alias("parity"))
 
-    leaders = groups.where("lead != content").groupBy("content", "lead").count()
+    # Edited copies agree with their original more than with each other, so the set with most company leads.
+    company = groups.select("signature", "content", F.sum("size").over(Window.partitionBy("content")).alias("company"))
+    led_by = company.select("content", F.max(F.struct("company", "content")).over(same)["content"].alias("lead"))
+    leaders = led_by.where("lead != content").groupBy("content", "lead").count()
     leaders = leaders.groupBy("content").agg(F.max_by("lead", F.struct("count", "lead")).alias("lead"))
     led = stored(_plausible(leaders.select(F.col("lead").alias("a"), F.col("content").alias("b")), classes), "leaders")
     links = stored(_linked(led, docs, classes), "links-to-leaders")
@@ -246,7 +256,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "signature", "content", F.coalesce("root", "content").alias("root")
     )
     apart = placed.select("*", F.min("root").over(same).alias("_low"), F.max("root").over(same).alias("_high")).where("_low < _high")
-    described = apart.join(classes.select("content", "n", "cells"), "content").select("signature", "content", "root", "n", "cells")
+    described = apart.join(classes.select("content", "n", "parity"), "content").select("signature", "content", "root", "n", "parity")
     more = stored(_linked(stored(_still_apart(described), "apart"), docs, classes), "links-between")
     if more.limit(1).count():
         roots = components(links.unionByName(more))
