@@ -3,8 +3,11 @@
 Signatures follow PartEnum.  Sets of similar size share a band; a band cuts
 the shingle domain into parts.  Two linked sets differ in so few shingles that
 they agree on many parts, and a set's signatures are the contents of its
-fullest parts: enough of them that two linked sets always share one.  Sets
-that share a signature are candidates, checked on their actual shingles.
+fullest parts: enough of them that two linked sets always share one.  A set
+that can be linked with larger ones of the next band signs there too.  Small
+sets have too few shingles to fill parts; their signatures are the subsets they
+can share with a linked set.  Sets that share a signature are candidates,
+checked on their actual shingles.
 
 Documents with the same set form one class, which takes part once.  To join
 classes without comparing all pairs of a large group, each is first checked
@@ -20,6 +23,7 @@ share an id are one node; those without an id come back unlinked.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,7 @@ from paddock.session import run_folder
 
 SHINGLE = 5
 LEAST_BITS = 512
+SMALL_BAND = 2  # sets up to this band, of at most 7 shingles, are found by their subsets
 SETS = "doc_id long, n_shingles long, content long, parity binary"
 
 
@@ -56,10 +61,22 @@ def _content(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([mix(mix(s + np.uint64(len(s))).sum(keepdims=True))[0] if len(s) else 0 for s in sets], dtype=np.uint64)
 
 
-def _signatures(sets: list[np.ndarray], band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _subsets(sets: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(set, signature) of every subset that one of these small sets can have in common with a linked one."""
+    size = np.array([len(s) for s in sets])
+    for n in np.unique(size).tolist():
+        of = np.flatnonzero(size == n)
+        values = mix(np.stack([sets[k] for k in of]))
+        # Linked sets share at least three quarters of each.
+        for left_out in range(n // 4 + 1):
+            for places in combinations(range(n), left_out):
+                yield of, mix(values.sum(axis=1) - values[:, list(places)].sum(axis=1))
+
+
+def _parts(sets: list[np.ndarray], band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(set, signature) of non-empty sets as members of their ``band``: sizes from 2^band up to its double.
 
-    A member may also be larger than its band, as partner of a smaller set.
+    A member may also be smaller than its band, as partner of a larger set.
     """
     size = np.array([len(s) for s in sets])
     top = (2 << band) - 1
@@ -83,6 +100,24 @@ def _signatures(sets: list[np.ndarray], band: np.ndarray) -> tuple[np.ndarray, n
     return of[kept], mix(content[kept] + mix(place + np.uint64(1)))
 
 
+def _signatures(sets: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(set, signature) of non-empty sets: any two linked ones share a signature."""
+    size = np.array([len(s) for s in sets])
+    band = np.floor(np.log2(size)).astype(np.int64)
+    largest_small = (2 << SMALL_BAND) - 1
+    # (sets, their bands): their own, and the next one where a linked set of 4/3 the size belongs to it.
+    own = np.flatnonzero(band > SMALL_BAND)
+    above = np.flatnonzero((band > SMALL_BAND) & (4 * size // 3 >= 2 << band))
+    for chosen, level in ((own, band[own]), (above, band[above] + 1)):
+        if len(chosen):
+            owner, signature = _parts([sets[k] for k in chosen], level)
+            yield chosen[owner], signature
+    small = np.flatnonzero(3 * size <= 4 * largest_small)
+    if len(small):
+        owner, signature = map(np.concatenate, zip(*_subsets([sets[k] for k in small])))
+        yield small[owner], signature
+
+
 def _parity(shingles: np.ndarray) -> bytes:
     """A bitmap with 2 to 4 bits a shingle: whether an odd number of the set's shingles falls on a bit.
 
@@ -132,15 +167,7 @@ def _sign(docs: DataFrame) -> DataFrame:
                 if not fresh:
                     continue
                 ids, sets = np.array([c for c, _ in fresh], dtype=np.uint64), [s for _, s in fresh]
-                size = np.array([len(s) for s in sets])
-                band = np.floor(np.log2(size)).astype(np.int64)
-                # The largest sets of a lower band may reach three quarters of this size.
-                low = np.flatnonzero((band > 0) & (4 * ((1 << band) - 1) >= 3 * size))
-                found = [_signatures(sets, band)]
-                if len(low):
-                    owner, signature = _signatures([sets[k] for k in low], band[low] - 1)
-                    found.append((low[owner], signature))
-                for owner, signature in found:
+                for owner, signature in _signatures(sets):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(signature.view(np.int64)), pa.array(ids[owner].view(np.int64))], names=["signature", "content"]
                     )

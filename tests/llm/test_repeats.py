@@ -69,6 +69,16 @@ def test_near_duplicates(documents, texts):
     assert {r.doc_id for r in kept.collect()} == set(root.values())
 
 
+def test_texts_and_their_longest_linked_extensions(spark):
+    rng, rows = np.random.default_rng(7), []
+    for short, long in [(7, 8), (10, 12), (11, 13), (16, 20), (19, 24), (35, 45)]:
+        for _ in range(100):
+            text = [str(w) for w in rng.integers(1 << 40, size=long)]
+            rows += [(len(rows), " ".join(text[:short])), (len(rows) + 1, " ".join(text))]
+    got = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {d: d - d % 2 for d, _ in rows}
+
+
 def test_merged_transforms_find_equal_prefixes():
     rng = np.random.default_rng(3)
     texts = [rng.integers(1, 3, n).astype(np.uint8) for n in (40, 1, 25, 60, 33)]
