@@ -47,7 +47,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), max_rep
         .withColumn("_capacity", capacity)
         .withColumn("_ratio", F.col("_capacity") / F.col("_weight"))
         .withColumn("_level", level)
-        .withColumn("_open", F.min(F.when(F.col("_ratio") > F.col("_level"), F.struct("_ratio", "_level"))).over(everyone))
+        # Of sources with equal ratios the first has the highest level: the one all of them share.
+        .withColumn("_open", F.max(F.when(F.col("_ratio") > F.col("_level"), F.struct(-F.col("_ratio"), "_level"))).over(everyone))
     )
     # least() skips a NULL level: without words every source is full.
     target = F.least(F.col("_capacity"), F.col("_open._level") * F.col("_weight"))

@@ -44,6 +44,12 @@ def test_mix_reaches_targets(documents, texts):
         assert abs(taken[name] - words_) <= 50
 
 
+@pytest.mark.parametrize("sizes, targets", [([10, 20], [10, 20]), ([10, 20, 0], [10, 20, 0]), ([20, 40, 600], [60, 120, 480])])
+def test_targets_of_sources_with_equal_ratios(spark, sizes, targets):
+    rows = spark.createDataFrame(list(zip("abc", sizes)), "source string, source_size long")
+    assert {r.source: r.target for r in mixing.source_targets(rows).collect()} == dict(zip("abc", targets))
+
+
 def test_seats_by_highest_quotients(spark):
     votes = {"a": 5300, "b": 2400, "c": 2300, "d": 0}
     parties = spark.createDataFrame(list(votes.items()), "party string, votes long")
