@@ -6,9 +6,6 @@ second word and merged there, so a frequent word costs one entry per task.
 Each shard keeps its part as arrays sorted by hash, in files that the scoring
 tasks map into memory; they read only the pages they look words up in.
 
-Pairs seen once are counted but not stored: their share of a context goes to
-the lower order, so that probabilities still add up to one.
-
 The model folder must be a file system that all machines mount.  NULL text
 counts as empty: it consists of its end alone.  A document without an id is
 held out.  Repeated documents are learned and scored each time they occur.
@@ -30,10 +27,9 @@ from paddock.llm.text import FOLD, SPACED, mix, text_blocks, word_hashes, words
 from paddock.session import run_folder
 
 END = np.uint64(0x5BD1E995_27D4EB2F)  # the token after a text's last word, and the context of its first
-STORED_FROM = 2  # pairs seen less often are counted but not stored
 BLOCK_BYTES = 8 << 20
 PAIRS = "shard int, first binary, second binary, times binary"
-CONTEXTS = "shard int, word binary, total binary, twice binary, more binary"
+CONTEXTS = "shard int, word binary, once binary, twice binary, more binary"
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -133,21 +129,19 @@ def train(docs: DataFrame, folder: str, shards: int | None = None) -> dict:
             _save(folder, f"seen-{shard}", seen)
             _save(folder, f"before-{shard}", before)
             _save(folder, f"rare-{shard}", np.bincount(np.minimum(times, 5), minlength=6)[1:5])
-            kept = times >= STORED_FROM
-            _save(folder, f"pair-{shard}", keys[kept])
-            _save(folder, f"times-{shard}", times[kept].astype(np.uint32))
-            times = times[kept]
-            context, _, total, twice, more = _sums(first[kept], times, (times == 2).astype(np.int64), (times > 2).astype(np.int64))
-            out = [(shard, [b""] * 4), *_by_shard(context, shards, context, total, twice, more)]
-            yield _rows(out, ["shard", "word", "total", "twice", "more"])
+            _save(folder, f"pair-{shard}", keys)
+            _save(folder, f"times-{shard}", times.astype(np.uint32))
+            context, _, once, twice, more = _sums(first, *[kind.astype(np.int64) for kind in (times == 1, times == 2, times > 2)])
+            out = [(shard, [b""] * 4), *_by_shard(context, shards, context, once, twice, more)]
+            yield _rows(out, ["shard", "word", "once", "twice", "more"])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in _received(batches).items():
             word = np.load(f"{folder}/word-{shard}.npy")
-            context, _, total, twice, more = _sums(_joined(rows, 0, np.uint64), *[_joined(rows, k, np.int64) for k in (1, 2, 3)])
-            stored = np.zeros((3, len(word)), dtype=np.int64)
-            stored[:, np.searchsorted(word, context)] = (total, twice, more)
-            _save(folder, f"stored-{shard}", stored)
+            context, _, once, twice, more = _sums(_joined(rows, 0, np.uint64), *[_joined(rows, k, np.int64) for k in (1, 2, 3)])
+            after = np.zeros((3, len(word)), dtype=np.int64)
+            after[:, np.searchsorted(word, context)] = (once, twice, more)
+            _save(folder, f"after-{shard}", after)
             seen, before = np.load(f"{folder}/seen-{shard}.npy"), np.load(f"{folder}/before-{shard}.npy")
             counts = [*np.load(f"{folder}/rare-{shard}.npy"), *np.bincount(np.minimum(before, 5), minlength=6)[1:5]]
             counts += [int(seen.sum()), len(word), int(before.sum()), int((before > 2).sum())]
@@ -211,8 +205,8 @@ class Model:
         """Per token: its count, and log10 of its smoothed frequency and of its probability in context."""
         a, shards = self.about, self.about["shards"]
         word, index = np.unique(tokens, return_inverse=True)
-        seen, before, total, twice, more = self._look_up(
-            _shard(word, shards), word, "word", "seen", "before", "stored.0", "stored.1", "stored.2"
+        seen, before, once, twice, more = self._look_up(
+            _shard(word, shards), word, "word", "seen", "before", "after.0", "after.1", "after.2"
         )
         base = np.log10((seen + 0.1) / (a["tokens"] + 0.1 * (a["words"] + 1)))
 
@@ -220,8 +214,7 @@ class Model:
         lower = (before - d[np.minimum(before, 3).astype(int)]) / max(a["pairs"], 1) + a["spare"] / (a["words"] + 1)
 
         d = np.array(a["pair_discounts"])
-        kept = total - d[2] * twice - d[3] * more
-        left = np.where(seen > 0, 1 - kept / np.maximum(seen, 1), 1.0)
+        left = np.where(seen > 0, (d[1] * once + d[2] * twice + d[3] * more) / np.maximum(seen, 1), 1.0)
 
         second, first = index, np.concatenate(([np.searchsorted(word, END)], index[:-1]))
         code, back = np.unique(first.astype(np.int64) + second.astype(np.int64) * len(word), return_inverse=True)

@@ -93,6 +93,16 @@ def test_language_model(documents, texts, scratch):
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in own)
         assert got[doc_id].n_tokens == got[doc_id].n_known == len(own)
         assert got[doc_id].base_score == pytest.approx(base)
+    pairs = Counter(pair for own in tokens.values() for pair in zip([None, *own], own))
+    before, freed = Counter(b for _, b in pairs), Counter()
+    off, word_off = about["pair_discounts"], about["word_discounts"]
+    for (a, _), n in pairs.items():
+        freed[a] += off[min(n, 3)]
+    spare = sum(word_off[min(n, 3)] for n in before.values()) / len(pairs) / (len(counts) + 1)
+    lower_order = {w: (n - word_off[min(n, 3)]) / len(pairs) + spare for w, n in before.items()}
+    chance = {(a, b): (n - off[min(n, 3)] + freed[a] * lower_order[b]) / counts[a] for (a, b), n in pairs.items()}
+    for doc_id, own in tokens.items():
+        assert got[doc_id].score == pytest.approx(sum(math.log10(chance[pair]) for pair in zip([None, *own], own)))
     # The probabilities of all words after one context, and of an unknown word, add up to one.
     import numpy as np
 
