@@ -8,11 +8,13 @@ the spans to remove.  Only stretches of words that the benchmark also uses can
 hold a phrase, so only they enter the index.
 
 The benchmark is a query set, read in portions of bounded size: each portion
-is sent to all tasks, and the corpus is read once per portion.
+is sent to all tasks, and the corpus is read once per portion.  A portion's hits
+are stored before the next one is read.
 
 NULL or empty texts have no words: such a document is clean and such an item
 has no phrase.  Items that share an id count once; an item without an id marks
-words but is not listed.  Repeated documents are each judged.
+words but is not listed.  Repeated documents are each judged, also when they
+share an id or have none: a document is known by its id and its text together.
 """
 
 from __future__ import annotations
@@ -21,16 +23,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.fm_index import FMIndex
 from paddock.llm.text import ALPHANUMERIC, FOLD, covered, runs, text_blocks, word_hashes, words
+from paddock.session import run_folder
 
 PHRASE_WORDS = 13
 PORTION_CHARS = 64_000_000  # benchmark text sent to the tasks at once
 
-HITS_SCHEMA = ("doc_id long, n_words long, spans array<struct<start: long, end: long>>, items array<string>")
+HITS_SCHEMA = ("doc_id long, text_key string, n_words long, spans array<struct<start: long, end: long>>, items array<string>")
 
 
 class Phrases:
@@ -73,7 +77,12 @@ class Phrases:
         return out
 
 
-def _scan(phrases: Phrases, ids: list, column: pa.Array) -> pa.RecordBatch:
+def text_key(text: str) -> Column:
+    """Equal for equal texts only; NULL for NULL."""
+    return F.sha2(F.col(text).cast("string").cast("binary"), 256)
+
+
+def _scan(phrases: Phrases, ids: pa.Array, keys: pa.Array, column: pa.Array) -> pa.RecordBatch:
     """One shard: index the stretches of benchmark words, search, merge the spans."""
     n = len(ids)
     n_words = np.zeros(n, dtype=np.int64)
@@ -118,23 +127,22 @@ def _scan(phrases: Phrases, ids: list, column: pa.Array) -> pa.RecordBatch:
             spans[piece_doc[p]].append({"start": a + shift, "end": b + shift})
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(ids, pa.int64()),
+            ids,
+            keys,
             pa.array(n_words),
             pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
             pa.array([sorted(x) for x in items], pa.list_(pa.string())),
         ],
-        names=["doc_id", "n_words", "spans", "items"],
+        names=["doc_id", "text_key", "n_words", "spans", "items"],
     )
 
 
-def _portion(docs: DataFrame, phrases: Phrases) -> DataFrame:
-    sent = docs.sparkSession.sparkContext.broadcast(phrases)
-
+def _portion(docs: DataFrame, sent: Broadcast) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _scan(sent.value, batch.column(0).to_pylist(), batch.column(1))
+            yield _scan(sent.value, *batch.columns)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(scan, HITS_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), text_key("text"), F.col("text").cast("string")).mapInArrow(scan, HITS_SCHEMA)
 
 
 def merged_spans(spans: list) -> list:
@@ -151,38 +159,55 @@ def merged_spans(spans: list) -> list:
 def contamination(docs: DataFrame, benchmark: DataFrame, portion_chars: int = PORTION_CHARS) -> DataFrame:
     """Per document: its words, the merged spans that occur in the benchmark and the items they come from.
 
-    Columns ``doc_id, n_words, spans, items``; positions count words from 0.
+    Columns ``doc_id, text_key, n_words, spans, items``; positions count words from 0.
     """
+    spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string").alias("text"))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     portions = 1 + total // portion_chars
-    parts = []
+    folder = run_folder(spark, "benchmark-hits")
     for k in range(portions):
         mine = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(portions)) == k)
-        parts.append(_portion(docs, Phrases([tuple(r) for r in mine.toLocalIterator()])))
-    if portions == 1:
-        return parts[0]
-    hits = parts[0]
-    for part in parts[1:]:
-        hits = hits.unionByName(part)
+        sent = spark.sparkContext.broadcast(Phrases([tuple(r) for r in mine.toLocalIterator()]))
+        hits = _portion(docs, sent)
+        if portions == 1:
+            return hits
+        hits.write.mode("append").parquet(folder)
+        sent.destroy()
     union = F.udf(merged_spans, "array<struct<start: long, end: long>>")
-    return hits.groupBy("doc_id").agg(
+    merged = spark.read.parquet(folder).groupBy("doc_id", "text_key").agg(
         F.max("n_words").alias("n_words"),
-        union(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        union(F.flatten(F.collect_set("spans"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+        # Every portion has a row for each copy of the document.
+        (F.count(F.lit(1)) / portions).cast("int").alias("_copies"),
     )
+    return merged.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copy", "_copies")
+
+
+def contaminated(n_hit: Column) -> Column:
+    """From 5 % of all words."""
+    return (n_hit > 0) & (20 * n_hit >= F.col("n_words"))
+
+
+def hit_words() -> Column:
+    return F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+
+
+def contaminated_texts(hits: DataFrame) -> DataFrame:
+    """The keys of the texts that are contaminated."""
+    return hits.where(contaminated(hit_words())).select(F.col("text_key").alias("_contaminated")).distinct()
 
 
 def judged(hits: DataFrame) -> DataFrame:
     """Add the hit words, the items' digest and the verdict: contaminated from 5 % of all words."""
-    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return hits.select("doc_id", "n_words", n_hit.alias("n_hit"), "spans", "items").select(
+    return hits.select("doc_id", "n_words", hit_words().alias("n_hit"), "spans", "items").select(
         "doc_id",
         "n_words",
         "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+        contaminated(F.col("n_hit")).alias("contaminated"),
         "spans",
         "items",
     )
@@ -195,7 +220,9 @@ def run_benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that are not contaminated, unchanged and with all their columns."""
-    marked = judged(contamination(docs, benchmark)).where("contaminated")
-    bad = marked.select(F.col("doc_id").alias("_contaminated_id")).distinct()
-    return docs.join(bad, F.col("doc_id").cast("long") == F.col("_contaminated_id"), "left_anti")
+    """The documents that are not contaminated, unchanged and with all their columns.
+
+    The verdict depends on the text alone, so it also holds for documents without an id.
+    """
+    bad = contaminated_texts(contamination(docs, benchmark))
+    return docs.join(bad, text_key("text") == F.col("_contaminated"), "left_anti")

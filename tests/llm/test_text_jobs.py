@@ -83,6 +83,17 @@ def test_benchmark_passages(spark, portion):
     }
 
 
+@pytest.mark.parametrize("portion", [decontaminate.PORTION_CHARS, 40])
+def test_benchmark_passages_in_documents_without_an_id_of_their_own(spark, portion):
+    benchmark = spark.createDataFrame([(1, "a short item"), (2, "some other longer item of text")], "item_id long, text string")
+    rows = [(None, "a short item"), (None, "clean"), (None, "clean"), (None, None), (7, "a short item"), (7, "clean"), (7, "a short item")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = decontaminate.judged(decontaminate.contamination(docs, benchmark, portion)).collect()
+    assert Counter((r.doc_id, r.n_words, r.n_hit) for r in got) == {(None, 3, 3): 1, (None, 1, 0): 2, (None, 0, 0): 1, (7, 3, 3): 2, (7, 1, 0): 1}
+    clean = decontaminate.drop_contaminated(docs, benchmark).collect()
+    assert Counter(map(tuple, clean)) == {(None, "clean"): 2, (None, None): 1, (7, "clean"): 1}
+
+
 def test_language_model(documents, texts, scratch):
     about = language_model.train(documents, f"{scratch}/model", shards=3)
     got = {r.doc_id: r for r in language_model.score(documents, about).collect()}
