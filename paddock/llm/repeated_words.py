@@ -1,9 +1,10 @@
 """Remove passages of 50 or more words that an earlier document already holds.
 
 Documents are joined on winnowed seeds.  Where the text around a shared seed is
-the same in both, the match covers it whole; where it differs, the match is
-extended word by word to both sides, as far as 50-word windows around the seed
-still agree with an earlier document.  Overlapping matches merge into maximal
+the same in both, the match covers it whole; where it differs, every 50-word
+window around the seed is compared with those of earlier documents by its hash.
+That finds the words a match would reach by growing to both sides, without
+pairing the places of a frequent seed.  Overlapping matches merge into maximal
 repeats.  Windows are judged on the text as it came, not on what is left.
 
 NULL or empty texts have no words.  Documents that share an id do not remove
