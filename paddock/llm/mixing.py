@@ -9,7 +9,8 @@ a seeded starting block.  Everything is arithmetic on one row per document;
 texts are never moved.
 
 NULL or empty texts have no words and take none.  Documents without a source
-form a source of their own, the last one.  Documents that share an id and a
+form a source of their own, the last one.  Documents without an id take part
+like all others, dealt out by their text.  Documents that share id, source and
 text are interchangeable.  An empty table gives an empty mix.
 """
 
@@ -83,6 +84,10 @@ def apportion(parties: DataFrame, votes: str, seats: Column, name: str, within:
     return ranked.groupBy(*parties.columns).agg((F.first("_sure") + won).alias(name))
 
 
+def _text_key() -> Column:
+    return F.sha2(F.col("text").cast("string").cast("binary"), 256)
+
+
 def mix(
     docs: DataFrame,
     weights: Sequence[int] = (1, 2, 3),
@@ -96,9 +101,16 @@ def mix(
     ``taken`` counts the words the mix takes from the document, repeats
     included: at most ``max_repeats`` times its size.
     """
+    return _mix(docs, weights, block_words, shard_words, max_repeats, seed).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def _mix(docs: DataFrame, weights: Sequence[int], block_words: int, shard_words: int, max_repeats: int, seed: int) -> DataFrame:
+    """The mix with each document's source and the key of its text."""
     sized = docs.select(
         F.col("doc_id"),
         F.col("source").cast("string").alias("source"),
+        _text_key().alias("_text"),
+        F.when(F.col("doc_id").isNull(), _text_key()).alias("_nameless"),
         F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     )
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_docs"))
@@ -109,14 +121,14 @@ def mix(
 
     same_source = F.col("source").eqNullSafe(F.col("_source"))
     dealt = sized.join(quotas.withColumnRenamed("source", "_source"), same_source).withColumn(
-        "_shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("_shards"))
+        "_shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "_nameless"), F.col("_shards"))
     )
     shard_keys = ["_source", "source_size", "target", "_blocks", "_shard"]
     shard_sizes = dealt.groupBy(*shard_keys).agg(F.sum("size").alias("_shard_size"))
     shard_quotas = apportion(shard_sizes, "_shard_size", F.col("_blocks"), "_quota", ["_source"], ["_shard"])
 
-    place = Window.partitionBy("_source", "_shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
-    placed = dealt.select("doc_id", "size", "_source", "_shard").withColumn("_end", F.sum("size").over(place.rowsBetween(Window.unboundedPreceding, 0)))
+    place = Window.partitionBy("_source", "_shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id", "_nameless"), "doc_id", "size")
+    placed = dealt.select("doc_id", "_nameless", "_text", "size", "_source", "_shard").withColumn("_end", F.sum("size").over(place.rowsBetween(Window.unboundedPreceding, 0)))
     quota = shard_quotas.select(
         F.col("_source").alias("_s"), F.col("_shard").alias("_h"), "source_size", "target", "_shard_size",
         F.least(F.col("_quota") * block_words, F.col("_shard_size") * max_repeats).alias("_words"),
@@ -137,7 +149,7 @@ def mix(
         + overlap(F.lit(0), F.col("_to") - F.col("_shard_size"))
     )
     return placed.join(quota, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_shard") == F.col("_h"))).select(
-        "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken")
+        "doc_id", "_source", "_text", "size", "source_size", "target", taken.cast("long").alias("taken")
     )
 
 
@@ -146,7 +158,25 @@ def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
-def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The documents the mix takes, with all their columns and the words taken from each (``taken_words``)."""
-    taken = mix(docs, **settings).where("taken > 0").select(F.col("doc_id").alias("_mixed_id"), F.col("taken").alias("taken_words"))
-    return docs.join(taken.dropDuplicates(["_mixed_id"]), F.col("doc_id") == F.col("_mixed_id")).drop("_mixed_id")
+def mixed_documents(
+    docs: DataFrame,
+    weights: Sequence[int] = (1, 2, 3),
+    block_words: int = BLOCK_WORDS,
+    shard_words: int = SHARD_WORDS,
+    max_repeats: int = MAX_REPEATS,
+    seed: int = 17,
+) -> DataFrame:
+    """The documents the mix takes, with all their columns and the words taken from each (``taken_words``).
+
+    Documents are told apart by id, source and text; copies that agree in all
+    three are numbered, so that each gets the words of one of them.
+    """
+    number = lambda order: F.row_number().over(Window.partitionBy("_document").orderBy(order))
+    taken = _mix(docs, weights, block_words, shard_words, max_repeats, seed).select(
+        F.struct("doc_id", F.col("_source").alias("source"), F.col("_text").alias("text")).alias("_document"), F.col("taken").alias("taken_words")
+    )
+    taken = taken.withColumn("_number", number("taken_words")).where("taken_words > 0").withColumnRenamed("_document", "_taken")
+    known = F.struct("doc_id", F.col("source").cast("string").alias("source"), _text_key().alias("text"))
+    numbered = docs.withColumn("_document", known).withColumn("_copy", number("_document"))
+    same = (F.col("_document") == F.col("_taken")) & (F.col("_copy") == F.col("_number"))
+    return numbered.join(taken, same).drop("_document", "_copy", "_taken", "_number")

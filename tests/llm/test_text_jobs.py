@@ -50,6 +50,16 @@ def test_targets_of_sources_with_equal_ratios(spark, sizes, targets):
     assert {r.source: r.target for r in mixing.source_targets(rows).collect()} == dict(zip("abc", targets))
 
 
+def test_mixed_documents_need_no_id_of_their_own(spark):
+    text = lambda k: f"word{k} " * 20
+    rows = [(None, text(k), None) for k in range(20)] + [(None, text(0), None)] * 3 + [(5, text(k), "web") for k in range(20)] + [(6, text(1), "web")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = Counter((r.doc_id, r.taken) for r in mixing.mix(docs).where("taken > 0").collect())
+    got = mixing.mixed_documents(docs).collect()
+    assert Counter((r.doc_id, r.taken_words) for r in got) == taken
+    assert not Counter((r.doc_id, r.text, r.source) for r in got) - Counter(rows)
+
+
 def test_seats_by_highest_quotients(spark):
     votes = {"a": 5300, "b": 2400, "c": 2300, "d": 0}
     parties = spark.createDataFrame(list(votes.items()), "party string, votes long")
