@@ -37,6 +37,9 @@ from paddock.session import run_folder
 SHINGLE = 5
 LEAST_BITS = 512
 SMALL_BAND = 2  # sets up to this band, of at most 7 shingles, are found by their subsets
+GROUP_BLOCK = 4096  # classes of one signature compared in one task
+FIRST = 4  # signatures by which repeated pairs are known
+LAST = np.iinfo(np.int64).max
 SETS = "doc_id long, n_shingles long, content long, parity binary"
 
 
@@ -215,39 +218,66 @@ def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(side("b"), "b").join(side("a"), "a").where(alike).select("a", "b").distinct()
 
 
+def _described(apart: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of groups with what their comparison needs.
+
+    Groups of more than ``GROUP_BLOCK`` classes are cut into blocks, and each
+    two blocks are compared in a task of their own.  Every member names its
+    class's first signatures, so that a pair can be listed once only.
+    """
+    whole = Window.partitionBy("content").orderBy("signature").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first = [F.coalesce(F.nth_value("signature", k + 1).over(whole), F.first("signature").over(whole)).alias(f"first{k}") for k in range(FIRST)]
+    members = apart.select("signature", "content", "root", "blocks", *first).join(classes.select("content", "n", "parity"), "content")
+    block = F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int")
+    split = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return split.select(
+        "signature", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "content", "root", "n", "parity",
+        *[f"first{k}" for k in range(FIRST)],
+    )
+
+
 def _still_apart(groups: DataFrame) -> DataFrame:
-    """Pairs within a signature's group whose components differ and whose bitmaps allow a link."""
+    """Pairs within a signature's group whose components differ and whose bitmaps allow a link.
+
+    A pair that shares several signatures is listed at the first of them that both classes name.
+    """
 
-    def compare(rows: list[tuple]) -> pa.RecordBatch | None:
-        rows.sort(key=lambda r: r[2])
-        content, root, n = (np.array([r[k] for r in rows], dtype=np.int64) for k in range(3))
-        width = np.array([len(r[3]) for r in rows])  # rises with the size of the set
-        levels = {w: _folded([r[3] for r in rows[np.searchsorted(width, w) :]], w) for w in np.unique(width).tolist()}
+    def compare(group: tuple, rows: list[tuple]) -> pa.RecordBatch | None:
+        signature, low, high = group
+        rows.sort(key=lambda r: r[3])
+        block, content, root, n = (np.array([r[k] for r in rows], dtype=np.int64) for k in range(4))
+        first = np.array([r[5:] for r in rows], dtype=np.int64)
+        width = np.array([len(r[4]) for r in rows])  # rises with the size of the set
+        levels = {w: _folded([r[4] for r in rows[np.searchsorted(width, w) :]], w) for w in np.unique(width).tolist()}
         a, b = [], []
         for k in range(len(rows) - 1):
             upto = np.searchsorted(n, n[k] * 4 // 3, side="right")
-            near = np.flatnonzero(root[k + 1 : upto] != root[k]) + k + 1
+            near = np.flatnonzero((root[k + 1 : upto] != root[k]) & ((low == high) | (block[k + 1 : upto] != block[k]))) + k + 1
             level, shift = levels[int(width[k])], np.searchsorted(width, width[k])
             differ = np.bitwise_count(level[near - shift] ^ level[k - shift]).sum(axis=1, dtype=np.int64)
             near = near[7 * differ <= n[near] + n[k]]
+            common = (first[near][:, :, None] == first[k]).any(axis=2)
+            earliest = np.where(common, first[near], LAST).min(axis=1)
+            near = near[~common.any(axis=1) | (earliest == signature)]
             a.append(np.full(len(near), content[k]))
             b.append(content[near])
         a, b = np.concatenate(a), np.concatenate(b)
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"]) if len(a) else None
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signature, rows = None, []
+        group, rows = None, []
         for batch in batches:
-            for s, *row in zip(*[c.to_pylist() for c in batch.columns]):
-                if s != signature:
-                    if len(rows) > 1 and (found := compare(rows)) is not None:
+            for row in zip(*[c.to_pylist() for c in batch.columns]):
+                if row[:3] != group:
+                    if len(rows) > 1 and (found := compare(group, rows)) is not None:
                         yield found
-                    signature, rows = s, []
-                rows.append(row)
-        if len(rows) > 1 and (found := compare(rows)) is not None:
+                    group, rows = row[:3], []
+                rows.append(row[3:])
+        if len(rows) > 1 and (found := compare(group, rows)) is not None:
             yield found
 
-    return groups.repartition("signature").sortWithinPartitions("signature").mapInArrow(pair, "a long, b long").distinct()
+    place = ["signature", "low", "high"]
+    return groups.repartition(*place).sortWithinPartitions(*place).mapInArrow(pair, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -282,9 +312,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = groups.select("signature", "content").join(roots, F.col("content") == F.col("node"), "left").select(
         "signature", "content", F.coalesce("root", "content").alias("root")
     )
-    apart = placed.select("*", F.min("root").over(same).alias("_low"), F.max("root").over(same).alias("_high")).where("_low < _high")
-    described = apart.join(classes.select("content", "n", "parity"), "content").select("signature", "content", "root", "n", "parity")
-    more = stored(_linked(stored(_still_apart(described), "apart"), docs, classes), "links-between")
+    blocks = F.ceil(F.count(F.lit(1)).over(same) / GROUP_BLOCK).cast("int").alias("blocks")
+    apart = placed.select("*", F.min("root").over(same).alias("_low"), F.max("root").over(same).alias("_high"), blocks).where("_low < _high")
+    more = stored(_linked(stored(_still_apart(_described(apart, classes)), "apart"), docs, classes), "links-between")
     if more.limit(1).count():
         roots = components(links.unionByName(more))
 

@@ -48,7 +48,8 @@ def test_repeated_words(documents, texts):
         assert (got[doc_id].n_words, got[doc_id].n_removed, got[doc_id].kept) == (len(own), sum(marks), kept)
 
 
-def test_near_duplicates(documents, texts):
+def brute_components(texts: dict) -> tuple[dict, dict, list]:
+    """Shingle sets, smallest reachable ids and links, from all pairs of texts."""
     sets = {}
     for doc_id, text in texts.items():
         own = words(lower(text))
@@ -62,6 +63,11 @@ def test_near_duplicates(documents, texts):
             low = min(root[a], root[b])
             changed |= root[a] != low or root[b] != low
             root[a] = root[b] = low
+    return sets, root, links
+
+
+def test_near_duplicates(documents, texts):
+    sets, root, links = brute_components(texts)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(documents).collect()}
     assert links and got == {d: (len(s), root[d]) for d, s in sets.items()}
     kept = jaccard_join.keep_one_of_each(documents)
@@ -69,6 +75,22 @@ def test_near_duplicates(documents, texts):
     assert {r.doc_id for r in kept.collect()} == set(root.values())
 
 
+def test_a_large_group_of_drifting_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "GROUP_BLOCK", 16)
+    rng = np.random.default_rng(9)
+    copies = [[str(w) for w in rng.integers(1 << 40, size=150)]]
+    for _ in range(250):  # each copy changes a few words of an earlier one
+        text = list(copies[rng.integers(len(copies))])
+        for k in rng.integers(len(text), size=rng.integers(1, 3)):
+            text[k] = str(rng.integers(1 << 40))
+        copies.append(text)
+    texts = {d: " ".join(t) for d, t in enumerate(copies)}
+    _, root, links = brute_components(texts)
+    assert len(links) > 1000 and len(set(root.values())) > 1
+    got = jaccard_join.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == root
+
+
 def test_texts_and_their_longest_linked_extensions(spark):
     rng, rows = np.random.default_rng(7), []
     for short, long in [(7, 8), (10, 12), (11, 13), (16, 20), (19, 24), (35, 45)]:
