@@ -231,8 +231,8 @@ def _described(apart: DataFrame, classes: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int")
     split = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return split.select(
-        "signature", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "content", "root", "n", "parity",
-        *[f"first{k}" for k in range(FIRST)],
+        "signature", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "content", "root", "n",
+        *[f"first{k}" for k in range(FIRST)], "parity",
     )
 
 
@@ -242,39 +242,48 @@ def _still_apart(groups: DataFrame) -> DataFrame:
     A pair that shares several signatures is listed at the first of them that both classes name.
     """
 
-    def compare(group: tuple, rows: list[tuple]) -> pa.RecordBatch | None:
-        signature, low, high = group
-        rows.sort(key=lambda r: r[3])
-        block, content, root, n = (np.array([r[k] for r in rows], dtype=np.int64) for k in range(4))
-        first = np.array([r[5:] for r in rows], dtype=np.int64)
-        width = np.array([len(r[4]) for r in rows])  # rises with the size of the set
-        levels = {w: _folded([r[4] for r in rows[np.searchsorted(width, w) :]], w) for w in np.unique(width).tolist()}
-        a, b = [], []
+    def compare(rows: np.ndarray, parity: list[bytes]) -> Iterator[pa.RecordBatch]:
+        signature, low, high = rows[0, :3]
+        order = np.argsort(rows[:, 6], kind="stable")
+        block, content, root, n = rows[order, 3:7].T
+        first, parity = rows[order, 7:], [parity[k] for k in order]
+        width = [len(p) for p in parity]  # rises with the size of the set
+        levels: dict[int, np.ndarray] = {}
         for k in range(len(rows) - 1):
-            upto = np.searchsorted(n, n[k] * 4 // 3, side="right")
-            near = np.flatnonzero((root[k + 1 : upto] != root[k]) & ((low == high) | (block[k + 1 : upto] != block[k]))) + k + 1
-            level, shift = levels[int(width[k])], np.searchsorted(width, width[k])
+            near = np.flatnonzero(root[k + 1 : np.searchsorted(n, n[k] * 4 // 3, side="right")] != root[k]) + k + 1
+            if low != high:
+                near = near[block[near] != block[k]]
+            if not len(near):
+                continue
+            if width[k] not in levels:
+                levels[width[k]] = _folded(parity[k:], width[k])
+            level = levels[width[k]]
+            shift = len(parity) - len(level)
             differ = np.bitwise_count(level[near - shift] ^ level[k - shift]).sum(axis=1, dtype=np.int64)
             near = near[7 * differ <= n[near] + n[k]]
+            if not len(near):
+                continue
             common = (first[near][:, :, None] == first[k]).any(axis=2)
             earliest = np.where(common, first[near], LAST).min(axis=1)
             near = near[~common.any(axis=1) | (earliest == signature)]
-            a.append(np.full(len(near), content[k]))
-            b.append(content[near])
-        a, b = np.concatenate(a), np.concatenate(b)
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"]) if len(a) else None
+            a, b = np.full(len(near), content[k]), content[near]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, rows = None, []
+        rows, parity = np.zeros((0, 7 + FIRST), np.int64), []
         for batch in batches:
-            for row in zip(*[c.to_pylist() for c in batch.columns]):
-                if row[:3] != group:
-                    if len(rows) > 1 and (found := compare(group, rows)) is not None:
-                        yield found
-                    group, rows = row[:3], []
-                rows.append(row[3:])
-        if len(rows) > 1 and (found := compare(group, rows)) is not None:
-            yield found
+            *numbers, bitmaps = batch.columns
+            rows = np.concatenate((rows, np.stack([c.to_numpy().astype(np.int64) for c in numbers], axis=1)))
+            parity += bitmaps.to_pylist()
+            cuts = np.flatnonzero((rows[1:, :3] != rows[:-1, :3]).any(axis=1)) + 1
+            begin = 0
+            for end in cuts.tolist():
+                if end - begin > 1:
+                    yield from compare(rows[begin:end], parity[begin:end])
+                begin = end
+            rows, parity = rows[begin:], parity[begin:]  # the last group may go on in the next batch
+        if len(rows) > 1:
+            yield from compare(rows, parity)
 
     place = ["signature", "low", "high"]
     return groups.repartition(*place).sortWithinPartitions(*place).mapInArrow(pair, "a long, b long").distinct()

@@ -81,12 +81,12 @@ def test_a_large_group_of_drifting_copies(spark, monkeypatch):
     copies = [[str(w) for w in rng.integers(1 << 40, size=150)]]
     for _ in range(250):  # each copy changes a few words of an earlier one
         text = list(copies[rng.integers(len(copies))])
-        for k in rng.integers(len(text), size=rng.integers(1, 3)):
+        for k in rng.integers(len(text), size=rng.choice([1, 2, 7])):
             text[k] = str(rng.integers(1 << 40))
         copies.append(text)
     texts = {d: " ".join(t) for d, t in enumerate(copies)}
     _, root, links = brute_components(texts)
-    assert len(links) > 1000 and len(set(root.values())) > 1
+    assert len(links) > 500 and len(set(root.values())) > 1
     got = jaccard_join.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in got} == root
 
