@@ -151,18 +151,25 @@ def merge_into(
     create=None,
     null_safe: bool = False,
     prune_by: str = "values",
+    whole_partitions: bool = False,
 ) -> None:
-    """Upsert ``source`` into a stored table, rewriting only touched partitions.
+    """Upsert ``source`` into a stored table.
 
     The source is reduced to one row per key (exact copies collapse; keys
-    with different rows, or NULL keys, raise before anything is written),
-    staged once (lineage cut, computed once), and then merged: the target rows of the partitions the
-    source touches are read (partition pruning through a semi join on the
-    partition column), merged by key, and written back with a dynamic
-    partition overwrite.  The first load creates the table.
+    with different rows, or NULL keys, raise before anything is written) and
+    staged once (lineage cut, computed once).  The first load creates the
+    table, also without rows.
 
-    ``merge(target, source)`` defaults to replacing whole rows; ``create(source)``
-    shapes the first load (default: the source as it is).
+    In a partitioned table, rows with new keys are added to their partitions
+    and rows that replace stored ones go to the table's overlay, so no stored
+    partition is rewritten.  With ``whole_partitions`` the partitions that the
+    source touches are merged and written anew instead, which suits sources
+    that carry most rows of a partition.  An unpartitioned table is rewritten.
+
+    ``merge(target, source)`` defaults to replacing whole rows; it gets the
+    stored rows that share a key with the source (with ``whole_partitions`` all
+    rows of the touched partitions).  ``create(source)`` shapes the first load
+    (default: the source as it is).
 
     ``prune_by="values"`` reads the target through a literal list of the
     touched partition values, which Spark prunes at planning time; the list
@@ -172,31 +179,27 @@ def merge_into(
     of scanning every partition of the target.
     """
     wh = wh.session()
-    path = wh.path(layer, table)
+    stored = wh.table(layer, table)
     if partition and partition_expr is not None:
         source = source.withColumn(partition, partition_expr)
     staged = stage_checked(wh, source, keys, table, allow_null=null_safe)
-    by = [partition] if partition else []
-    if staged.isEmpty():  # nothing to merge, and no table can be created without rows
-        wh.release_staged()
-        return
-    if not sinks.table_exists(wh.spark, path):
-        first = create(staged) if create else staged
-        sinks.create_table(first, path, by)
-        wh.release_staged()
-        return
-    target = wh.spark.read.parquet(path)
-    if partition:
-        target = read_touched(target, staged.select(partition).distinct(), partition, prune_by)
-    if merge is None:
-        merged = upsert_all(target, staged, keys, null_safe=null_safe)
-    else:
-        merged = merge(target, staged)
-    merged = merged.select(*target.columns)
-    if partition:
-        sinks.overwrite_partitions(merged, path, by)
-    else:
-        wh.replace(layer, table, merged)
+    if not stored.exists():
+        stored.replace(create(staged) if create else staged, [partition] if partition else [])
+    elif not staged.isEmpty():
+        target = stored.read()
+        if partition:
+            target = read_touched(target, staged.select(partition).distinct(), partition, prune_by)
+        if not partition or whole_partitions:
+            merged = merge(target, staged) if merge else upsert_all(target, staged, keys, null_safe=null_safe)
+            merged = merged.select(*target.columns)
+            stored.replace_partitions(merged) if partition else stored.replace(merged)
+        else:
+            known = target if merge else target.select(*keys)
+            known = wh.stage(known.join(staged.select(*keys), list(keys), "left_semi"), f"{table}-known")
+            merged = merge(known, staged) if merge else staged
+            stored.upsert(
+                merged.join(known.select(*keys), list(keys), "left_anti"), merged.join(known.select(*keys), list(keys), "left_semi"), keys
+            )
     wh.release_staged()
 
 
@@ -223,16 +226,12 @@ def rewrite_partitions(
     Partitions the change leaves empty are removed.
     """
     wh = wh.session()
-    path = wh.path(layer, table)
-    current = wh.spark.read.parquet(path)
-    touched = current.where(F.coalesce(touched_predicate, F.lit(False))).select(partition).distinct()
-    touched = wh.stage(touched, f"{table}-touched")
+    stored = wh.table(layer, table)
+    current = stored.read()
+    touched = wh.stage(current.where(F.coalesce(touched_predicate, F.lit(False))).select(partition).distinct(), f"{table}-touched")
     before = read_touched(current, touched, partition, "values")
     after = wh.stage(change(before), f"{table}-rewrite")
-    sinks.overwrite_partitions(after, path, [partition])
     emptied = touched.join(after.select(partition).distinct(), [partition], "left_anti")
-    if not emptied.isEmpty() and not sinks.remove_empty_partitions(wh.spark, path, partition, emptied):
-        # Folders of an earlier run are not deleted one by one: write the table anew without them.
-        rest = wh.spark.read.parquet(path).join(emptied, [partition], "left_anti").select(*current.columns)
-        wh.replace(layer, table, rest, [partition])
+    # One value per partition folder.
+    stored.replace_partitions(after, [row[0] for row in emptied.collect()])
     wh.release_staged()

@@ -10,9 +10,8 @@ used carelessly and are avoided here:
   replace exactly the partitions present in the written rows.
 
 Parquet has no atomic multi-file commit, so these operations assume a single
-writer per table.  ``Warehouse.replace`` gives each new state of a whole table
-a folder of its own, which counts once its write has committed; a write that
-stops leaves the state before it in place, and the job can be run again.
+writer per path.  The tables of a ``Warehouse`` change by whole commits instead
+(``paddock.operators.stored``).
 """
 
 from __future__ import annotations
@@ -22,23 +21,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Tables whose folders this process created; emptied partitions are removed
-# only from these.
-_CREATED_HERE: set[str] = set()
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
+from paddock.operators.stored import StoredTable, hadoop_path
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """A stored table exists once a write has committed into its folder."""
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if not fs.exists(p):
         return False
-    return bool(fs.exists(_hadoop_path(spark, f"{path}/_SUCCESS")[0]))
+    return bool(fs.exists(hadoop_path(spark, f"{path}/_SUCCESS")[0]))
 
 
 def write_path(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet") -> None:
@@ -71,7 +61,6 @@ def create_table(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     if by:
         writer = writer.partitionBy(*by)
     writer.parquet(path)
-    _CREATED_HERE.add(path.rstrip("/"))
 
 
 def write_managed_table(df: DataFrame, name: str, mode: str = "overwrite", by: Sequence[str] = ()) -> None:
@@ -98,31 +87,8 @@ def insert_select(df: DataFrame, name: str) -> None:
     df.write.insertInto(name, overwrite=False)
 
 
-def remove_empty_partitions(spark: SparkSession, path: str, column: str, emptied: DataFrame) -> int:
-    """Remove partition folders that a rewrite left without rows.
-
-    ``emptied`` holds the partition values that no longer have rows; it is a
-    list of partition names (one per folder), so it is collected.  Only tables
-    created by this process are touched.
-    """
-    root = path.rstrip("/")
-    if root not in _CREATED_HERE:
-        return 0
-    removed = 0
-    for row in emptied.select(column).distinct().collect():
-        part = f"{root}/{column}={row[0]}"
-        p, fs = _hadoop_path(spark, part)
-        if fs.exists(p):
-            fs.delete(p, True)
-            removed += 1
-    return removed
-
-
 class Warehouse:
-    """Stored tables under one root: ``<root>/<layer>/<table>`` Parquet folders.
-
-    A table that was replaced lives in ``<table>.state-<n>``; the committed
-    state with the highest number is the current one.
+    """Stored tables under one root, as ``<root>/<layer>/<table>``.
 
     Also hands out staging folders: writing an intermediate result there and
     reading it back cuts its lineage, so a lost executor recomputes from the
@@ -135,42 +101,22 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._staged: list[str] = []
 
-    def _states(self, layer: str, table: str) -> dict[int, str]:
-        base = f"{self.root}/{layer}/{table}"
-        p, fs = _hadoop_path(self.spark, f"{base}.state-*")
-        numbers = [int(f.getPath().getName().rsplit("-", 1)[1]) for f in fs.globStatus(p) or ()]
-        return {0: base} | {n: f"{base}.state-{n}" for n in numbers}
-
-    def path(self, layer: str, table: str) -> str:
-        """The folder of the table's current state."""
-        states = self._states(layer, table)
-        return states[max((n for n in states if n and table_exists(self.spark, states[n])), default=0)]
+    def table(self, layer: str, table: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.root}/{layer}/{table}")
 
     def replace(self, layer: str, table: str, rows: DataFrame, by: Sequence[str] = ()) -> None:
-        """Replace a whole table by ``rows``, which may be read from it.
-
-        The former state is removed afterwards if this process wrote it; states
-        of earlier processes stay until they are cleaned up by hand.
-        """
-        old = self.path(layer, table)
-        if not table_exists(self.spark, old):
-            create_table(rows, old, by)
-            return
-        create_table(rows, f"{self.root}/{layer}/{table}.state-{max(self._states(layer, table)) + 1}", by)
-        if old in _CREATED_HERE:
-            p, fs = _hadoop_path(self.spark, old)
-            fs.delete(p, True)
-            _CREATED_HERE.discard(old)
+        """Create a table, or replace it by ``rows``, which may be read from it."""
+        self.table(layer, table).replace(rows, by)
 
     def session(self) -> "Warehouse":
         """The same tables with a staging list of its own, for one job or one thread."""
         return Warehouse(self.spark, self.root)
 
     def exists(self, layer: str, table: str) -> bool:
-        return table_exists(self.spark, self.path(layer, table))
+        return self.table(layer, table).exists()
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+        return self.table(layer, table).read()
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
@@ -185,6 +131,6 @@ class Warehouse:
         Call once no DataFrame that reads them will be evaluated again.
         """
         while len(self._staged) > keep_last:
-            p, fs = _hadoop_path(self.spark, self._staged.pop(0))
+            p, fs = hadoop_path(self.spark, self._staged.pop(0))
             if fs.exists(p):
                 fs.delete(p, True)

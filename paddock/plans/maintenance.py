@@ -2,9 +2,8 @@
 
 Updates and deletes rewrite only the partitions that hold affected rows:
 the affected partition values are found by Spark, the old rows of those
-partitions are read through a semi join (partition pruning), changed, staged
-and written back with a dynamic partition overwrite.  Partitions a delete
-empties are removed.
+partitions are read, changed, staged and stored in their place.  Partitions a
+delete empties are removed.
 """
 
 from __future__ import annotations
@@ -107,7 +106,7 @@ def first_published_results(spark: SparkSession, raw_dir: str) -> DataFrame:
         )
         changes.merge_into(
             wh, "published", "first_results", replay.first_row_per_key(drop, pair, ["result_id"]), pair,
-            "race_block", fd.race_block(F.col("race_id")), merge=lambda old, new: changes.insert_missing(old, new, pair),
+            "race_block", fd.race_block(F.col("race_id")), merge=lambda old, new: new.join(old.select(*pair), pair, "left_anti"),
         )
     return wh.read("published", "first_results").select(*FIRST_RESULT_COLUMNS)
 

@@ -201,15 +201,15 @@ def backfill_all_batches(spark: SparkSession, raw_dir: str, data_source: str = "
         if spec.partition:
             rows = rows.withColumn(spec.partition, spec.partition_expr())
             by = [spec.partition]
-        sinks.create_table(rows, wh.path(PROCESSED, name), by)
+        wh.replace(PROCESSED, name, rows, by)
 
     def race_results_table() -> None:
         rr = lake.race_results().withColumn("race_block", fd.race_block(F.col("result_race_id")))
-        sinks.create_table(rr, wh.path(PRESENTATION, "race_results"), ["race_block"])
+        wh.replace(PRESENTATION, "race_results", rr, ["race_block"])
 
     def scored_table() -> None:
         scored = lake.calculated_race_results().withColumn("race_block", fd.race_block(F.col("race_id")))
-        sinks.create_table(scored, wh.path(PRESENTATION, "calculated_race_results"), ["race_block"])
+        wh.replace(PRESENTATION, "calculated_race_results", scored, ["race_block"])
 
     _together(
         *[lambda name=name, spec=spec: processed(name, spec) for name, spec in fd.FEEDS.items()],
@@ -217,8 +217,8 @@ def backfill_all_batches(spark: SparkSession, raw_dir: str, data_source: str = "
     )
     stored_rr = presentation.read_table(wh, "race_results", presentation.RACE_RESULTS_COLUMNS)
     _together(
-        lambda: sinks.create_table(presentation.driver_standings(stored_rr), wh.path(PRESENTATION, "driver_standings"), ["race_year"]),
-        lambda: sinks.create_table(presentation.constructor_standings(stored_rr), wh.path(PRESENTATION, "constructor_standings"), ["race_year"]),
+        lambda: wh.replace(PRESENTATION, "driver_standings", presentation.driver_standings(stored_rr), ["race_year"]),
+        lambda: wh.replace(PRESENTATION, "constructor_standings", presentation.constructor_standings(stored_rr), ["race_year"]),
     )
     return table_counts(wh)
 

@@ -224,7 +224,7 @@ def refresh_standings(wh: sinks.Warehouse, file_date: str, entity: str) -> None:
         table, fresh, keys = "constructor_standings", constructor_standings(seasons), CONSTRUCTOR_STANDING_KEYS
     else:
         raise ValueError(f"entity must be 'driver' or 'constructor', not {entity!r}")
-    changes.merge_into(wh, PRESENTATION, table, fresh, keys, "race_year", None, null_safe=True, prune_by="join")
+    changes.merge_into(wh, PRESENTATION, table, fresh, keys, "race_year", None, null_safe=True, prune_by="join", whole_partitions=True)
 
 
 def read_table(wh: sinks.Warehouse, table: str, columns: Sequence[str]) -> DataFrame:

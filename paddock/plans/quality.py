@@ -212,9 +212,9 @@ def run_validate_results(spark: SparkSession, raw_dir: str) -> DataFrame:
         "results-checked",
     )
     failing = checked.where(F.col("reason").isNotNull())
-    sinks.create_table(failing, wh.path("quarantine", "results"))
+    wh.replace("quarantine", "results", failing)
     passing = checked.where(F.col("reason").isNull()).drop("reason")
-    sinks.create_table(passing, wh.path("raw_clean", "results"))
+    wh.replace("raw_clean", "results", passing)
     return wh.read("quarantine", "results").select(
         F.col("resultId").alias("result_id"), F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"), "file_date", "reason",

@@ -47,19 +47,11 @@ class DriverHistory:
         self.wh = wh
         self.spark = wh.spark
 
-    @property
-    def history_path(self) -> str:
-        return self.wh.path(HISTORY, "drivers")
-
-    @property
-    def versions_path(self) -> str:
-        return self.wh.path(HISTORY, "drivers_versions")
-
     def history(self) -> DataFrame:
-        return self.spark.read.parquet(self.history_path)
+        return self.wh.read(HISTORY, "drivers")
 
     def versions(self) -> DataFrame:
-        return self.spark.read.parquet(self.versions_path)
+        return self.wh.read(HISTORY, "drivers_versions")
 
     def _save(self, history: DataFrame, versions: DataFrame) -> None:
         # Both may read both tables, so they are computed before either is replaced.
@@ -157,7 +149,7 @@ def run_adopt_parquet(spark: SparkSession, raw_dir: str) -> DataFrame:
     drivers = nightly.load_feed(spark, source, wh, "drivers")
     stored = ["driver_id", "driver_ref", "number", "code", "name", "dob", "nationality"]
     adopted = hist.adopt(drivers.select(*stored))
-    sinks.create_table(adopted, wh.path(HISTORY, "drivers"))
+    wh.replace(HISTORY, "drivers", adopted)
     versions = hist.version_row(spark, 0, dt.datetime.now(dt.timezone.utc), "CONVERT")
-    sinks.create_table(versions, wh.path(HISTORY, "drivers_versions"))
+    wh.replace(HISTORY, "drivers_versions", versions)
     return wh.read(HISTORY, "drivers").select(*stored, *hist.VALIDITY)

@@ -22,28 +22,28 @@ def test_delete_keeps_unplaced_and_removes_empty_partitions(spark, odd_dir):
 def test_delete_removes_emptied_partition_folder(spark, scratch):
     from pyspark.sql import functions as F
 
-    from paddock.operators import changes, sinks
+    from paddock.operators import changes, sinks, stored
 
     wh = sinks.Warehouse(spark, scratch)
     rows = spark.createDataFrame([(1, 1, 11), (2, 1, 3), (3, 2, 12)], "id long, part long, position int")
-    sinks.create_table(rows, wh.path("t", "r"), ["part"])
+    wh.replace("t", "r", rows, ["part"])
     changes.rewrite_partitions(
         wh, "t", "r", lambda df: changes.delete_where(df, F.col("position") > 10), F.col("position") > 10, "part"
     )
     assert sorted(r.id for r in wh.read("t", "r").collect()) == [2]
-    assert not os.path.exists(f"{wh.path('t', 'r')}/part=2")
-    assert os.path.exists(f"{wh.path('t', 'r')}/part=1")
+    kept = {d for _, folders, _ in os.walk(wh.table("t", "r").path) for d in folders if d.startswith("part=")}
+    assert kept == {"part=1"}
 
 
 def test_delete_in_a_later_process_leaves_no_rows(spark, scratch):
     from pyspark.sql import functions as F
 
-    from paddock.operators import changes, sinks
+    from paddock.operators import changes, sinks, stored
 
     wh = sinks.Warehouse(spark, scratch)
     rows = spark.createDataFrame([(1, 1, 11), (2, 1, 3), (3, 2, 12)], "id long, part long, position int")
-    sinks.create_table(rows, wh.path("t", "r"), ["part"])
-    sinks._CREATED_HERE.clear()  # as in a process that did not create the table
+    wh.replace("t", "r", rows, ["part"])
+    stored._WRITTEN_HERE.clear()  # as in a process that did not create the table
     beyond = F.col("position") > 10
     changes.rewrite_partitions(wh, "t", "r", lambda df: changes.delete_where(df, beyond), beyond, "part")
     assert [r.id for r in wh.read("t", "r").collect()] == [2]
@@ -60,20 +60,19 @@ def test_empty_first_drop_does_not_spoil_the_table(spark, scratch):
 
 
 def test_stopped_rewrite_loses_nothing(spark, scratch, monkeypatch):
-    from paddock.operators import changes, sinks
+    from paddock.operators import changes, sinks, stored
 
     wh = sinks.Warehouse(spark, scratch)
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, v string")
     changes.merge_into(wh, "t", "r", rows, ["id"], None)
-    create = sinks.create_table
+    write = stored.write_folder
 
     def stop(df, path, by=()):
-        create(df.limit(1), path, by)
-        os.remove(f"{path}/_SUCCESS")  # made up for the test: some files are written, the commit is not
+        write(df.limit(1), path, by)  # made up for the test: some files are written, the commit is not
         raise RuntimeError("stopped")
 
     more = spark.createDataFrame([(3, "new"), (4, "d")], "id long, v string")
-    monkeypatch.setattr(sinks, "create_table", stop)
+    monkeypatch.setattr(stored, "write_folder", stop)
     with pytest.raises(RuntimeError):
         changes.merge_into(wh, "t", "r", more, ["id"], None)
     monkeypatch.undo()

@@ -119,7 +119,7 @@ def test_refresh_rewrites_only_touched_seasons(spark, odd_dir):
     wh, source, _ = nightly._replay_presentation(
         spark, odd_dir, until=dates[-2], tables=("race_results", "driver_standings")
     )
-    path = wh.path(presentation.PRESENTATION, "driver_standings")
+    path = wh.table(presentation.PRESENTATION, "driver_standings").path
     before = _files(path)
     inputs = nightly.archive_drop_inputs(source, dates[-1])
     rows = presentation.race_result_rows(
@@ -133,8 +133,8 @@ def test_refresh_rewrites_only_touched_seasons(spark, odd_dir):
     }
     presentation.refresh_standings(wh, dates[-1], "driver")
     after = _files(path)
-    untouched_before = {k: v for k, v in before.items() if k.split("/")[0] not in touched}
-    untouched_after = {k: v for k, v in after.items() if k.split("/")[0] not in touched}
+    untouched_before = {k: v for k, v in before.items() if k.split("/")[1] not in touched}
+    untouched_after = {k: v for k, v in after.items() if k.split("/")[1] not in touched}
     assert touched and untouched_before and untouched_before == untouched_after
 
 
@@ -144,9 +144,9 @@ def test_empty_drop_changes_nothing(spark, scratch):
     wh = sinks.Warehouse(spark, scratch)
     rows = spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], "k long, part long, v string")
     changes.merge_into(wh, "t", "x", rows, ["k"], "part")
-    before = _files(wh.path("t", "x"))
+    before = _files(wh.table("t", "x").path)
     changes.merge_into(wh, "t", "x", rows.limit(0), ["k"], "part")
-    assert _files(wh.path("t", "x")) == before
+    assert _files(wh.table("t", "x").path) == before
     assert wh.read("t", "x").count() == 2
 
 

@@ -42,8 +42,8 @@ def test_standings_scan_reads_only_needed_columns(spark, sf001):
 def test_merge_reads_only_touched_partitions(spark, scratch):
     wh = sinks.Warehouse(spark, scratch)
     rows = spark.range(0, 1000).select(F.col("id").alias("k"), (F.col("id") % 20).alias("part"))
-    sinks.create_table(rows, wh.path("t", "x"), ["part"])
+    wh.replace("t", "x", rows, ["part"])
     touched = spark.createDataFrame([(3,)], "part long")
-    plan = _plan(changes.read_touched(spark.read.parquet(wh.path("t", "x")), touched, "part"))
+    plan = _plan(changes.read_touched(wh.read("t", "x"), touched, "part"))
     filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
     assert filters and "= 3" in filters[0]
