@@ -76,11 +76,6 @@ def position_score(position: Column, base: int = 11) -> Column:
     return F.lit(base) - position
 
 
-def value_when(predicate: Column, value: Column) -> Column:
-    """``value`` where the predicate holds, NULL otherwise (no else branch)."""
-    return F.when(predicate, value)
-
-
 def audit_timestamp(now=None) -> Column:
     """The load time: a fixed clock when given, else the query start time."""
     if now is None:
@@ -96,10 +91,6 @@ def add_days(date: Column, days: int) -> Column:
     return F.date_add(date, days)
 
 
-def upper_case(text: Column) -> Column:
-    return F.upper(text)
-
-
 def any_null(columns: Sequence[str]) -> Column:
     """True when any of the named columns is NULL."""
     cond = F.lit(False)

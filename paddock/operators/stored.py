@@ -22,7 +22,7 @@ import json
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -179,6 +179,33 @@ class StoredTable:
             overlay = None if rest.isEmpty() else self._write(rest, "_resent")[0]
         self._publish(replace(state, loads={n: p for n, p in loads.items() if p}, overlay=overlay))
 
+    def erase(self, predicate: Column) -> None:
+        """Remove the matching rows from every stored file, also where newer rows had replaced them."""
+        state = self.state()
+        found = self._read(state, state.folders() - {state.overlay})
+        if state.overlay:
+            found = found.unionByName(self._read(state, [state.overlay]))
+        found = found.where(predicate)
+        if not state.by or not state.loads:
+            if not found.isEmpty():
+                self.replace(self.read().where(~F.coalesce(predicate, F.lit(False))), state.by)
+            return
+        column = state.by[0]
+        touched = [row[0] for row in found.select(column).distinct().collect()]  # one value per partition folder
+        if touched:
+            kept = self.read().where(F.col(column).isin(touched) & ~F.coalesce(predicate, F.lit(False)))
+            self.replace_partitions(kept, touched)
+
+    def leftovers(self) -> list[str]:
+        """Folders that no longer belong to the table, left by loads that stopped or by earlier processes."""
+        folders = self.state().folders()
+        out = []
+        for load in (n for n in self._names() if n.startswith(("_load=", "_resent="))):
+            names = self._names(load)
+            parts = [f"{load}/{n}" for n in names if "=" in n] + [load] * any(n.endswith(".parquet") for n in names)
+            out += [f"{self.path}/{p}" for p in parts if p not in folders and load not in folders]
+        return sorted(out)
+
     def compact(self) -> tuple[int, int]:
         """Fold all loads and the overlay into one load, if that leaves fewer files; return files before and after."""
         state, before = self.state(), self.files()

@@ -248,9 +248,14 @@ def _replay_presentation(spark: SparkSession, raw_dir: str, until: str | None =
     return wh, source, dates
 
 
+def store_race_results(spark: SparkSession, raw_dir: str) -> sinks.Warehouse:
+    """A warehouse with the race results of every drop."""
+    return _replay_presentation(spark, raw_dir)[0]
+
+
 def race_results(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Race results maintained drop by drop: each drop's results upserted on (race, driver)."""
-    wh, _, _ = _replay_presentation(spark, raw_dir)
+    wh = store_race_results(spark, raw_dir)
     return presentation.read_table(wh, "race_results", presentation.RACE_RESULTS_COLUMNS)
 
 

@@ -87,16 +87,16 @@ class DriverHistory:
         self._save(history, versions)
 
 
-def build_driver_history(spark: SparkSession, raw_dir: str) -> DriverHistory:
+def build_driver_history(spark: SparkSession, raw_dir: str, wh: sinks.Warehouse | None = None) -> DriverHistory:
     """Record every drivers drop, oldest first, as versions 0, 1, ..."""
     source = FeedArchive(spark, raw_dir)
-    dh = DriverHistory(sinks.Warehouse(spark, run_folder(spark, "driver-history")))
+    dh = DriverHistory(wh or sinks.Warehouse(spark, run_folder(spark, "driver-history")))
     for d in source.drop_dates("drivers"):
         dh.commit(driver_snapshot(source, d), drop_commit_time(d), f"WRITE drop {d}")
     return dh
 
 
-def _history_out(df: DataFrame) -> DataFrame:
+def history_rows(df: DataFrame) -> DataFrame:
     """One row per continuous interval of one occurrence."""
     return hist.expand_copies(df.select(*DRIVER_COLUMNS, *hist.VALIDITY, hist.COPIES))
 
@@ -105,7 +105,7 @@ def _history_out(df: DataFrame) -> DataFrame:
 
 
 def run_driver_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _history_out(build_driver_history(spark, raw_dir).history())
+    return history_rows(build_driver_history(spark, raw_dir).history())
 
 
 def run_drivers_as_of_version(spark: SparkSession, raw_dir: str, version: int = 1) -> DataFrame:
@@ -139,7 +139,7 @@ def run_purge_history(spark: SparkSession, raw_dir: str, now: dt.datetime | None
     now = now or dt.datetime.now(dt.timezone.utc)
     dh = build_driver_history(spark, raw_dir)
     dh.purge(now, retain_hours, force)
-    return _history_out(dh.history())
+    return history_rows(dh.history())
 
 
 def run_adopt_parquet(spark: SparkSession, raw_dir: str) -> DataFrame:

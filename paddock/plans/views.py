@@ -13,6 +13,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paddock.operators import sinks
+from paddock.plans import catalog, nightly
 from paddock.plans.lake import Lake
 from paddock.sources import feeds as fd
 from paddock.sources.raw_tables import register_archive
@@ -41,9 +43,8 @@ def parameterized_sql(spark: SparkSession, query: str, args: Mapping[str, object
     return spark.sql(query, args=dict(args))
 
 
-def publish_views(spark: SparkSession, raw_dir: str, database: str = "raw") -> list[str]:
-    """Name every table of the archive for SQL; return the names."""
-    lake = Lake(spark, raw_dir)
+def session_views(lake: Lake) -> list[str]:
+    """Name every table for SQL in this session, and the standings for all sessions; return the names."""
     names = []
     for name in fd.FEEDS:
         temp_view(lake.processed(name), f"processed_{name}")
@@ -53,6 +54,12 @@ def publish_views(spark: SparkSession, raw_dir: str, database: str = "raw") -> l
     names += ["race_results", "calculated_race_results"]
     names.append(global_temp_view(lake.driver_standings(), "driver_standings"))
     names.append(global_temp_view(lake.constructor_standings(), "constructor_standings"))
+    return names
+
+
+def publish_views(spark: SparkSession, raw_dir: str, database: str = "raw") -> list[str]:
+    """Name every table of the archive for SQL, and register its raw feeds in ``database``."""
+    names = session_views(Lake(spark, raw_dir))
     register_archive(spark, raw_dir, database)
     permanent_view(
         spark, f"{database}.latest_drivers",
@@ -65,13 +72,19 @@ def publish_views(spark: SparkSession, raw_dir: str, database: str = "raw") -> l
 SEASON_RACE_RESULTS_QUERY = """
 SELECT result_race_id, race_year, race_name, race_date, circuit_location, driver_name, driver_nationality,
        team, grid, position, points
-FROM race_results
+FROM presentation.race_results
 WHERE race_year = :year AND (:team IS NULL OR team = :team)
 ORDER BY race_date, result_race_id, position NULLS LAST, driver_name
 """
 
 
-def season_race_results(spark: SparkSession, raw_dir: str, year: int = 2020, team: str | None = None) -> DataFrame:
-    """One season's race results through parameterized SQL over the published views."""
-    publish_views(spark, raw_dir)
+def season_race_results(spark: SparkSession, raw_dir: str, year: int = 2020, team: str | None = None,
+                        stored: sinks.Warehouse | None = None) -> DataFrame:
+    """One season's race results through parameterized SQL over the stored table's catalog name.
+
+    Without the warehouse that the nightly jobs keep, race results are stored first.
+    """
+    wh = stored or nightly.store_race_results(spark, raw_dir)
+    catalog.register(wh, "presentation", "race_results")
+    session_views(Lake(spark, raw_dir, stored=wh))
     return parameterized_sql(spark, SEASON_RACE_RESULTS_QUERY, {"year": year, "team": team})

@@ -19,15 +19,32 @@ _FORMATS = {
 }
 
 
-def _quote(value: str) -> str:
+# Marks what this library put into the catalog; only that may be replaced.
+MADE_HERE = "'paddock.registered' = 'true'"
+
+
+def free_name(spark: SparkSession, name: str) -> None:
+    """Make a catalog name free for a new registration; its files stay.
+
+    A table or view that something else has put there is never dropped.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    if not any(r.key == "paddock.registered" for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()):
+        raise ValueError(f"{name} exists and was not registered by this library; choose another database")
+    kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+    spark.sql(f"DROP {kind} {name}")
+
+
+def quote(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def external_table(spark: SparkSession, name: str, ddl: str, path: str, fmt: str, options: dict[str, str]) -> DataFrame:
     """(Re)declare ``name`` as an external table over ``path`` with a typed schema."""
-    opts = ", ".join(f"{k} {_quote(v)}" for k, v in {**options, "path": path}.items())
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({ddl}) USING {fmt} OPTIONS ({opts})")
+    opts = ", ".join(f"{k} {quote(v)}" for k, v in {**options, "path": path}.items())
+    free_name(spark, name)
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING {fmt} OPTIONS ({opts}) TBLPROPERTIES ({MADE_HERE})")
     return spark.table(name)
 
 
@@ -45,7 +62,7 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     from paddock.session import checkpoint_root
 
     location = f"{checkpoint_root(spark)}/paddock/catalog/{database}.db"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quote(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {quote(location)}")
 
 
 def register_landed_drop(spark: SparkSession, landing_root: str, file_date: str, database: str = "raw") -> list[str]:

@@ -25,11 +25,6 @@ def scan_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
-def scan_json_nested(spark: SparkSession, path: str, schema) -> DataFrame:
-    """JSON lines with nested objects; the schema declares the struct fields."""
-    return spark.read.schema(schema).json(path)
-
-
 def scan_json_multiline(spark: SparkSession, path: str, schema) -> DataFrame:
     """JSON documents spanning lines; a top-level array gives one row per element.
 
@@ -44,8 +39,10 @@ def scan_json_multiline(spark: SparkSession, path: str, schema) -> DataFrame:
     )
 
 
-def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """JSON lines with an inferred schema (integers become BIGINT, dates stay text)."""
+def scan_json_inferred(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
+    """JSON lines or documents with an inferred schema (integers become BIGINT, dates stay text)."""
+    if multi_line:
+        return spark.read.option("multiLine", True).option("recursiveFileLookup", True).json(path)
     return spark.read.json(path)
 
 

@@ -43,7 +43,7 @@ def test_csv_and_json_readers_apply_declared_schemas(spark, scratch):
     with open(f"{scratch}/lines.json", "w") as fh:
         fh.write(json.dumps({"id": 1, "name": {"forename": "A", "surname": "B"}, "n": "3"}) + "\n")
         fh.write(json.dumps({"id": 2, "name": {"forename": None, "surname": "C"}, "n": 4}) + "\n")
-    nested = readers.scan_json_nested(
+    nested = readers.scan_json_lines(
         spark, f"{scratch}/lines.json", "id BIGINT, name STRUCT<forename: STRING, surname: STRING>, n INT"
     ).orderBy("id").collect()
     assert nested[0].name.surname == "B" and nested[0].n is None and nested[1].n == 4
