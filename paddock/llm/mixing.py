@@ -166,8 +166,10 @@ def mixed_documents(
     max_repeats: int = MAX_REPEATS,
     seed: int = 17,
 ) -> DataFrame:
-    """The documents the mix takes, with all their columns and the words taken from each (``taken_words``).
+    """The documents the mix takes, with all their columns and the words taken from each.
 
+    The count is the last column, ``taken_words``; where the documents have a
+    column of that name, theirs stays and the new one's name gets a ``_``.
     Documents are told apart by id, source and text; copies that agree in all
     three are numbered, so that each gets the words of one of them.
     """
@@ -179,4 +181,8 @@ def mixed_documents(
     known = F.struct("doc_id", F.col("source").cast("string").alias("source"), _text_key().alias("text"))
     numbered = docs.withColumn("_document", known).withColumn("_copy", number("_document"))
     same = (F.col("_document") == F.col("_taken")) & (F.col("_copy") == F.col("_number"))
-    return numbered.join(taken, same).drop("_document", "_copy", "_taken", "_number")
+    name = "taken_words"
+    while name in docs.columns:
+        name += "_"
+    taken = taken.withColumnRenamed("taken_words", "_words")
+    return numbered.join(taken, same).select(*[numbered[c] for c in docs.columns], F.col("_words").alias(name))

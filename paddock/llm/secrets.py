@@ -157,8 +157,12 @@ def redact(docs: DataFrame, ledger: str, mark: str = "[SECRET]") -> DataFrame:
         )
 
     clean = F.aggregate("secrets", start, cut, lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
-    scanned = scan(docs, ledger).withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text")))
+    # The documents travel as one column, so their own columns never meet the scan's.
+    scanned = scan(docs.select("doc_id", "text", F.struct("*").alias("_row")), ledger)
+    found = F.size("secrets") > 0
+    scanned = scanned.withColumn("text", F.when(found, clean).otherwise(F.col("_row.text")))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        scanned = scanned.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return scanned.select(*docs.columns)
+        changed["n_chars"] = F.when(found, F.length("text").cast(kind)).otherwise(F.col("_row.n_chars")).alias("n_chars")
+    return scanned.select(*[changed.get(c, F.col(f"_row.`{c}`").alias(c)) for c in docs.columns])

@@ -165,3 +165,17 @@ def test_empty_tables(spark, no_documents, scratch):
     assert decontaminate.contamination(no_documents, nothing).collect() == []
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert importance.resample(no_documents, labels).collect() == []
+
+
+def test_columns_named_like_those_of_the_jobs_come_through(spark, tmp_path):
+    # Made-up credentials.
+    rows = [(k, f"word{k} password=abcdefgh{k} end", "web", 7, "own", ["a"], k) for k in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int, blob string, secrets array<string>, taken_words int")
+    clean = secrets.redact(docs, f"{tmp_path}/ledger")
+    assert clean.columns == docs.columns
+    for r in clean.collect():
+        assert r.text == f"word{r.doc_id} [SECRET] end" and r.n_chars == len(r.text)
+        assert (r.source, r.blob, r.secrets, r.taken_words) == ("web", "own", ["a"], r.doc_id)
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == [*docs.columns, "taken_words_"]
+    assert all(tuple(r)[:7] == rows[r.doc_id] and r.taken_words_ > 0 for r in mixed.collect())
