@@ -81,8 +81,8 @@ def head_to_head_pagerank(results: DataFrame, damping: float = 0.85, tol: float
         dangling = stats["dangling"]
         steps.release_staged(keep_last=1)
         if stats["change"] < tol:
-            break
-    return scores.select("driver_id", "score")
+            return scores.select("driver_id", "score")
+    raise RuntimeError(f"scores still changed by {tol} or more after {max_iter} steps")
 
 
 # Finishing model -------------------------------------------------------------

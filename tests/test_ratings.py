@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.plans import ratings
@@ -46,6 +47,12 @@ def test_pagerank_small_graph(spark):
         assert abs(got[k] - want[k]) < 1e-8
 
 
+def test_pagerank_never_returns_unsettled_scores(spark):
+    results = spark.createDataFrame([(1, 1, 1), (1, 2, 2), (2, 2, 1), (2, 3, 2)], "race_id long, driver_id long, position_order int")
+    with pytest.raises(RuntimeError, match="after 2 steps"):
+        ratings.head_to_head_pagerank(results, max_iter=2)
+
+
 def test_pagerank_on_archive(spark, sf001):
     lake = Lake(spark, sf001)
     got = {r.driver_id: r.score for r in ratings.run_head_to_head_pagerank(spark, sf001).collect()}
