@@ -182,8 +182,8 @@ def publish_batch(spark: SparkSession, raw_dir: str, file_date: str | None = Non
     return table_counts(publish_all(spark, raw_dir, file_date, data_source))
 
 
-def backfill_all_batches(spark: SparkSession, raw_dir: str, data_source: str = "") -> DataFrame:
-    """Rebuild both layers from scratch in one pass per table.
+def backfill(spark: SparkSession, raw_dir: str, data_source: str = "") -> sinks.Warehouse:
+    """Rebuild both layers from scratch in one pass per table; return the new warehouse.
 
     Replaying drops in date order leaves, for each key, the latest drop's
     row; the bulk replay computes that state directly and writes each table
@@ -220,7 +220,12 @@ def backfill_all_batches(spark: SparkSession, raw_dir: str, data_source: str = "
         lambda: wh.replace(PRESENTATION, "driver_standings", presentation.driver_standings(stored_rr), ["race_year"]),
         lambda: wh.replace(PRESENTATION, "constructor_standings", presentation.constructor_standings(stored_rr), ["race_year"]),
     )
-    return table_counts(wh)
+    return wh
+
+
+def backfill_all_batches(spark: SparkSession, raw_dir: str, data_source: str = "") -> DataFrame:
+    """Rebuild every table from the archive and report their sizes."""
+    return table_counts(backfill(spark, raw_dir, data_source))
 
 
 # Presentation jobs run drop by drop ------------------------------------------

@@ -1,4 +1,4 @@
-"""PageRank matches a dense power iteration; the finishing model beats chance."""
+"""PageRank and driver and team effects match dense solutions; the finishing model beats chance."""
 
 from __future__ import annotations
 
@@ -80,3 +80,36 @@ def test_finish_model_auc(spark, sf01):
     assert out.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(scored)
     assert auc >= 0.62, auc
+
+
+def _least_squares(results):
+    """Ratings by solving the dense equations of all entries at once."""
+    first = {}
+    for result, race, driver, team, place in sorted(results):
+        first.setdefault((race, driver), (team, place))
+    fields = {}
+    for (race, driver), (team, place) in first.items():
+        fields.setdefault(race, []).append((driver, team, place))
+    rows = [(("driver", d), ("team", t), sum(q > p for *_, q in f) / (len(f) - 1)) for f in fields.values() if len(f) > 1 for d, t, p in f]
+    names = sorted({n for d, t, _ in rows for n in (d, t)})
+    x = np.zeros((len(rows), len(names)))
+    for k, (d, t, _) in enumerate(rows):
+        x[k, names.index(d)] = x[k, names.index(t)] = 1
+    y = np.array([share for *_, share in rows])
+    effects = np.linalg.solve(x.T @ x + np.eye(len(names)), x.T @ (y - y.mean()))
+    return {n: (x[:, k].sum(), y.mean() + effects[k]) for k, n in enumerate(names)}
+
+
+def test_driver_and_team_effects_solve_the_least_squares(spark):
+    rng = np.random.default_rng(4)
+    # Made-up races: driver 1 is always there and nearly always drives for team 1.
+    rows = [(race * 10 + k, race, d, 1 if d == 1 and race % 9 else 1 + (d + race // 20) % 5, int(place))
+            for race in range(1, 121) for k, (d, place) in enumerate(zip([1, *rng.choice(np.arange(2, 16), 5, replace=False).tolist()], rng.integers(1, 7, 6)))]
+    rows += [(5000, 1, 1, 4, 1), (5001, 900, 77, 8, 1)]  # a second result of one entry, and a race of one
+    results = spark.createDataFrame(rows, "result_id long, race_id long, driver_id long, constructor_id long, position_order int")
+    got = {(r.kind, r.id): (r.entries, r.rating) for r in ratings.driver_team_effects(results).collect()}
+    want = _least_squares(rows)
+    assert got.keys() == want.keys()
+    for name, (entries, rating) in want.items():
+        assert got[name] == (entries, pytest.approx(rating, abs=1e-5))
+    assert ratings.driver_team_effects(results.limit(0)).collect() == []
