@@ -1,18 +1,23 @@
 """Choose documents that look like trusted ones, by importance resampling.
 
 Two generative models over hashed words and word pairs are counted: one from
-all documents, one from the documents labelled good and not toxic.  The log
-ratio of a text under the two, for a text of standard length, is its
-importance weight.  Adding Gumbel noise
-to the log weights and keeping the largest draws without replacement in
-proportion to the weights.  As many documents are kept as the labels say are
-good.
+all documents, one from the documents labelled good and not toxic.  The mean
+log ratio of a text's features under the two, times ``EVIDENCE``, is its log
+importance weight.  Adding Gumbel noise to the log weights and keeping the
+largest draws without replacement in proportion to the weights.  As many
+documents are kept as the labels say are good.
+
+``EVIDENCE`` is the number of independent features a text is worth.  Summing
+over all its words would count the same evidence many times, and the noise
+would decide nothing.  At 100, documents of the same kind have similar weights
+and are drawn by chance, while those unlike the good ones stay out.
 
 The good examples are a bounded sample of the labels (``examples``); every
 document counts towards the model of the whole corpus and is scored whole.
 
-NULL or empty texts have no words and a log weight of 0.  Documents with equal
-keys at the threshold are all kept.  Without labels every document is kept.
+NULL or empty texts have no words and a log weight of 0.  The noise depends on
+the id, or on the words where there is none, so copies under one id are kept
+or left out together.  Documents with equal keys at the threshold are all kept.  Without labels every document is kept.
 """
 
 from __future__ import annotations
@@ -32,7 +37,7 @@ SLICES = 32
 EXAMPLES = 50_000
 PRIOR = 1.0  # occurrences added to both models of a bucket
 CERTAIN = 2.0  # standard errors from which a ratio counts
-LENGTH = 1000  # features of a text of standard length
+EVIDENCE = 100  # independent features that a text is worth
 
 
 def _features(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
@@ -95,22 +100,28 @@ def log_ratios(docs: DataFrame, good_ids: np.ndarray) -> np.ndarray:
     return np.where(np.abs(ratios) >= CERTAIN * error, ratios, 0.0)
 
 
+def gumbel(keys: np.ndarray, seed: int) -> np.ndarray:
+    """Noise of the standard Gumbel distribution, the same for equal keys and seeds."""
+    uniform = (mix(mix(keys.astype(np.uint64)) + np.uint64(seed)) >> np.uint64(11)).astype(np.float64) + 0.5
+    return -np.log(-np.log(uniform / 2.0**53))
+
+
 def weigh(docs: DataFrame, ratios: np.ndarray, seed: int = 29) -> DataFrame:
     """``doc_id, n_features, log_weight, draw``: the weight and its noisy key."""
     sent = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, weight = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
+            n, weight, content = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows), np.zeros(batch.num_rows)
             for row, buckets, owner, rows in _features(batch.column(1)):
                 n[row : row + rows] = np.bincount(owner, minlength=rows)
                 weight[row : row + rows] = np.bincount(owner, weights=sent.value[buckets], minlength=rows)
-            weight *= LENGTH / np.maximum(n, 1)
-            ids = batch.column(0).fill_null(-1).to_numpy().astype(np.uint64)
-            uniform = (mix(ids + np.uint64(seed << 40)) >> np.uint64(11)).astype(np.float64) + 0.5
-            noise = -np.log(-np.log(uniform / 2.0**53))
+                content[row : row + rows] = np.bincount(owner, weights=buckets, minlength=rows)
+            weight *= EVIDENCE / np.maximum(n, 1)
+            unnamed = batch.column(0).is_null().to_numpy(zero_copy_only=False)
+            keys = np.where(unnamed, ~content.astype(np.int64), batch.column(0).fill_null(0).to_numpy())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n), pa.array(weight), pa.array(weight + noise)], names=["doc_id", "n_features", "log_weight", "draw"]
+                [batch.column(0), pa.array(n), pa.array(weight), pa.array(weight + gumbel(keys, seed))], names=["doc_id", "n_features", "log_weight", "draw"]
             )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(

@@ -2,9 +2,10 @@
 
 Each rule rejects on measures of the whole text.  Rules differ in cost and in
 how many documents they reject, so both are estimated on a small sample and
-the rules are ordered by rejections per second: a document pays only for the
+the rules are ordered by rejections per work: a document pays only for the
 rules up to the first that rejects it.  The order changes the cost, and which
-rule is named first, never the verdict.
+rule is named first, never the verdict.  Work is counted in characters and
+words handled, not in seconds, so that reruns choose the same order.
 
 NULL text counts as empty: it has no words and is rejected as too short.
 Repeated documents are each judged; an empty table gives an empty result.
@@ -12,7 +13,6 @@ Repeated documents are each judged; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -81,6 +81,20 @@ def measures(text: Column) -> dict[str, Column]:
     }
 
 
+def work(text: Column) -> dict[str, Column]:
+    """About how much each measure has to handle, in characters; sorting and hashing a word counts as ten."""
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    chars, n = F.length(text).cast("double"), F.size(_words(text))
+    return {
+        "n_words": 2 * chars,
+        "word_chars": chars,
+        "n_symbols": chars,
+        "n_lines": 2 * chars,
+        "n_dup_lines": 3 * chars,
+        "n_repeat_words": 2 * chars + 10 * n * (WINDOW + F.log2(n + F.lit(1))),
+    }
+
+
 @dataclass(frozen=True)
 class Rule:
     name: str
@@ -94,23 +108,35 @@ BASE_RULES = (
 RULES = (
     *BASE_RULES,
     Rule("many_symbols", lambda m: 10 * m("n_symbols") > m("n_words")),
-    Rule("repeated_lines", lambda m: 10 * m("n_dup_lines") > 5 * m("n_lines")),
+    Rule("repeated_lines", lambda m: (m("n_dup_lines") > 0) & (10 * m("n_dup_lines") > 5 * m("n_lines"))),
     Rule("odd_word_length", lambda m: (m("word_chars") < 2 * m("n_words")) | (m("word_chars") > 25 * m("n_words"))),
 )
 
 
+def spread_sample(docs: DataFrame, rows: int) -> DataFrame:
+    """Texts of up to ``rows`` documents from all over the table, the same ones on every run.
+
+    They are those whose ids have the lowest hashes; only ids are read to find the limit.
+    """
+    place = F.xxhash64("doc_id")
+    last = docs.select(place.alias("place")).orderBy("place").limit(rows).agg(F.max("place")).first()[0]
+    return docs.where(place <= F.lit(last).cast("long")).select("text").limit(rows)
+
+
 def by_yield(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules, most rejections per second of work first, judged on a sample."""
-    sample = docs.select("text").limit(sample_rows).persist()
-    sample.count()
-    measure = measures(F.col("text"))
-    rated = []
-    for rule in rules:
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule.rejects(measure.__getitem__))).first()[0]
-        rated.append((rejected / (time.perf_counter() - began), rule))
-    sample.unpersist()
-    return [rule for _, rule in sorted(rated, key=lambda x: -x[0])]
+    """The rules, most rejections per work first, judged on a sample."""
+    measure, effort = measures(F.col("text")), work(F.col("text"))
+
+    def cost(rule: Rule) -> Column:
+        used = set()
+        rule.rejects(lambda name: used.add(name) or F.lit(0))
+        return F.sum(sum((effort[name] for name in sorted(used)), F.lit(0.0)))
+
+    rated = spread_sample(docs, sample_rows).agg(
+        *[F.struct(F.count_if(r.rejects(measure.__getitem__)), F.coalesce(cost(r), F.lit(0.0))) for r in rules]
+    ).first()
+    gain = {rule.name: (rejected / (1 + cost), -cost) for rule, (rejected, cost) in zip(rules, rated)}
+    return sorted(rules, key=lambda rule: gain[rule.name], reverse=True)
 
 
 def first_rejection(rules: Sequence[Rule], measure: Measure) -> Column:
@@ -121,21 +147,25 @@ def first_rejection(rules: Sequence[Rule], measure: Measure) -> Column:
     return verdict
 
 
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
 def rate(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """One row per document with all measures, ``base_failed``, ``kept`` and the rule that rejected it."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """One row per document with the reported measures, ``base_failed``, ``kept`` and the rule that rejected it.
+
+    Measures that are not reported are only taken where no earlier rule has rejected the document.
+    """
     measure = measures(F.col("text"))
-    counted = _let(_words(text), lambda w: F.struct(F.size(w).alias("n"), _repeated_windows(w).alias("r")))
-    measure |= {"n_words": F.col("_words.n").cast("long"), "n_repeat_words": F.col("_words.r").cast("long")}
-    measured = docs.select("doc_id", "text", counted.alias("_words")).select("doc_id", *[c.alias(k) for k, c in measure.items()])
-    order = by_yield(docs, rules)
+    counted = _let(_words(F.coalesce(F.col("text").cast("string"), F.lit(""))), lambda w: F.struct(F.size(w).alias("n"), _repeated_windows(w).alias("r")))
+    reported = measure | {"n_words": F.col("_words.n").cast("long"), "n_repeat_words": F.col("_words.r").cast("long")}
+    measured = docs.select("doc_id", "text", counted.alias("_words")).select("doc_id", "text", *[reported[k].alias(k) for k in REPORTED])
     base = F.lit(False)
     for rule in BASE_RULES:
         base = base | rule.rejects(F.col)
-    rejected = measured.withColumn("base_failed", base).withColumn("rejected_by", first_rejection(order, F.col))
+    verdict = first_rejection(by_yield(docs, rules), lambda name: F.col(name) if name in REPORTED else measure[name])
+    rejected = measured.select("doc_id", *REPORTED, base.alias("base_failed"), verdict.alias("rejected_by"))
     return rejected.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & F.col("rejected_by").isNull()).alias("kept"), "rejected_by", "n_lines",
+        "doc_id", *REPORTED, "base_failed", (~F.col("base_failed") & F.col("rejected_by").isNull()).alias("kept"), "rejected_by"
     )
 
 

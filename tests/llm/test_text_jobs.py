@@ -6,6 +6,7 @@ import math
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,8 +126,6 @@ def test_language_model(documents, texts, scratch):
     for doc_id, own in tokens.items():
         assert got[doc_id].score == pytest.approx(sum(math.log10(chance[pair]) for pair in zip([None, *own], own)))
     # The probabilities of all words after one context, and of an unknown word, add up to one.
-    import numpy as np
-
     model = language_model.Model(about)
     vocabulary = np.concatenate([np.load(f"{scratch}/model/word-{s}.npy") for s in range(3)])
     context = vocabulary[len(vocabulary) // 2]
@@ -142,6 +141,31 @@ def test_importance_sample_prefers_the_target(spark):
     assert sum(k % 4 > 0 for k in kept) >= 0.95 * len(kept) and len(kept) == round(75 / 99 * 200)
 
 
+def test_importance_draws_in_proportion_to_the_weights():
+    weights = np.array([8.0, 4.0, 2.0, 1.0, 1.0, 0.5, 0.1])
+    ids, draws, rng = np.arange(1, 8) * 100, 20_000, np.random.default_rng(5)
+    kept, drawn = np.zeros(7), np.zeros(7)
+    for seed in range(draws):
+        kept[np.argsort(np.log(weights) + importance.gumbel(ids, seed))[-3:]] += 1
+        drawn[rng.choice(7, 3, replace=False, p=weights / weights.sum())] += 1
+    assert kept / draws == pytest.approx(drawn / draws, abs=0.02)
+
+
+def test_importance_sample_changes_with_the_seed(spark):
+    rows = [(k if k % 2 else None, f"good plain words here {k} " * 5) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    top = lambda seed: {(r.doc_id, r.draw) for r in importance.weigh(docs, np.zeros(importance.BUCKETS), seed).orderBy("draw").tail(200)}
+    assert top(1) == top(1) and len({d for d, _ in top(1)} & {d for d, _ in top(2)}) < 90
+    assert len({r.draw for r in importance.weigh(docs, np.zeros(importance.BUCKETS)).where("doc_id is null").collect()}) > 190
+
+
+def test_quality_rules_are_ordered_alike_on_every_run(spark):
+    rows = [(k, "# " * 40 + "some words of text " * 10 if k % 3 else "good words in a row " * (k % 2) + f"a{k} b c d e f g h i j k") for k in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    orders = {tuple(r.name for r in quality_rules.by_yield(d)) for d in (docs, docs.repartition(5), docs.orderBy("text"))}
+    assert len(orders) == 1 and orders.pop()[0] == "many_symbols"
+
+
 # The chat turns below are made up for the test.
 def test_chat_round_trip(spark):
     image = {"type": "image", "text": None, "uri": "cat.png", "width": 56, "height": 30, "seconds": None, "pages": None}
