@@ -170,9 +170,14 @@ def rate(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The documents no rule rejects, unchanged and with all their columns."""
-    measure = measures(F.col("text"))
-    return docs.where(first_rejection(by_yield(docs, rules), measure.__getitem__).isNull())
+    """The documents no rule rejects, unchanged and with all their columns; each text is split into words once."""
+    order, measure = by_yield(docs, rules), measures(F.col("text"))
+
+    def verdict(words: Column) -> Column:
+        split = {"n_words": F.size(words).cast("long"), "n_repeat_words": _repeated_windows(words).cast("long")}
+        return first_rejection(order, (measure | split).__getitem__)
+
+    return docs.where(_let(_words(F.coalesce(F.col("text").cast("string"), F.lit(""))), verdict).isNull())
 
 
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
