@@ -102,3 +102,19 @@ def test_a_feed_without_rows_is_counted(spark, sf001):
     counts = ingest.ingest_batch(spark, _EmptyFeed(source, "pit_stops"), nightly.open_warehouse(spark, "empty-feed"), Batch(source.drop_dates()[0]))
     counts = {r.feed: r.row_count for r in counts.collect()}
     assert counts["pit_stops"] == 0 and len(counts) == 8 and counts["results"] > 0
+
+
+def test_a_first_load_is_written_once_and_checked_before_it_counts(spark, scratch, monkeypatch):
+    wh = sinks.Warehouse(spark, scratch)
+    monkeypatch.setattr(sinks.Warehouse, "stage", None)  # a first load needs no copy of its rows
+
+    def load(rows):
+        changes.merge_into(wh, "t", "x", spark.createDataFrame(rows, "k long, v string"), ["k"], "part", F.floor(F.col("k") / 10))
+
+    for rows in ([(1, "a"), (1, "b")], [(1, "a"), (None, "b")]):
+        with pytest.raises(changes.KeyConflictError):
+            load(rows)
+        assert not wh.exists("t", "x") and not [n for n in os.listdir(wh.table("t", "x").path) if n.startswith("_load=")]
+    load([(1, "a"), (1, "a"), (12, None)])
+    assert sorted(map(tuple, wh.read("t", "x").select("k", "v", "part").collect())) == [(1, "a", 0), (12, None, 1)]
+    assert wh.read("t", "x").columns == ["k", "v", "part"]
