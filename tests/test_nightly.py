@@ -220,3 +220,18 @@ def test_bad_drop_fails_and_leaves_table_unchanged(spark, sf001, name, change):
     with pytest.raises(KeyConflictError):
         ingest.ingest_feed(spark, _TamperedSource(source, name, change), wh, name, Batch(dates[1]))
     assert Counter(map(tuple, ingest.read_processed(wh, name).collect())) == before
+
+
+def test_backfilled_facts_are_shuffled_once(spark, sf001, monkeypatch):
+    from paddock.operators import stored
+
+    plans = {}
+    write = stored.write_folder
+
+    def watch(rows, path, by=(), **how):
+        plans[path.split("/")[-2]] = (rows.hint("rebalance", *by) if by and not how else rows)._jdf.queryExecution().executedPlan().toString()
+        write(rows, path, by, **how)
+
+    monkeypatch.setattr(stored, "write_folder", watch)
+    nightly.backfill(spark, sf001)
+    assert [plans[name].count("Exchange ") for name in ("lap_times", "pit_stops", "qualifying")] == [1, 1, 1]
