@@ -118,3 +118,24 @@ def test_a_first_load_is_written_once_and_checked_before_it_counts(spark, scratc
     load([(1, "a"), (1, "a"), (12, None)])
     assert sorted(map(tuple, wh.read("t", "x").select("k", "v", "part").collect())) == [(1, "a", 0), (12, None, 1)]
     assert wh.read("t", "x").columns == ["k", "v", "part"]
+
+
+def test_counting_a_table_compares_no_keys(spark, scratch):
+    wh = sinks.Warehouse(spark, scratch)
+    for rows in ([(1, 1, "a"), (2, 1, "b")], [(1, 1, "A"), (3, 2, "c")]):
+        changes.merge_into(wh, "processed", "lap_times", spark.createDataFrame(rows, ROWS), ["k"], "part")
+    counts = nightly.table_counts(wh)
+    assert wh.table("processed", "lap_times").overlay().count() == 1
+    assert "Join" not in counts._jdf.queryExecution().toString()
+    assert [r.row_count for r in counts.collect()] == [3] == [wh.read("processed", "lap_times").count()]
+
+
+def test_a_merge_looks_up_keys_near_its_rows(spark, scratch):
+    wh = sinks.Warehouse(spark, scratch)
+    for day, rows in (("1", [(1, 1, "a"), (1, 2, "b"), (2, 1, "c")]), ("2", [(1, 2, "B"), (1, 3, "d"), (3, 1, "e")]), ("3", [(1, 2, "BB"), (1, 3, "D")])):
+        changes.merge_into(
+            wh, "t", "x", spark.createDataFrame(rows, "race long, lap int, v string"), ["race", "lap"], "part",
+            F.floor(F.col("race") / 10), near="race", stamp={"day": F.lit(day)},
+        )
+    rows = sorted(map(tuple, wh.read("t", "x").select("race", "lap", "v", "day").collect()))
+    assert rows == [(1, 1, "a", "1"), (1, 2, "BB", "3"), (1, 3, "D", "3"), (2, 1, "c", "1"), (3, 1, "e", "2")]
