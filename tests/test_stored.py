@@ -139,3 +139,18 @@ def test_a_merge_looks_up_keys_near_its_rows(spark, scratch):
         )
     rows = sorted(map(tuple, wh.read("t", "x").select("race", "lap", "v", "day").collect()))
     assert rows == [(1, 1, "a", "1"), (1, 2, "BB", "3"), (1, 3, "D", "3"), (2, 1, "c", "1"), (3, 1, "e", "2")]
+
+
+def test_many_partition_folders_are_listed_in_few_tasks(spark, scratch):
+    wh = sinks.Warehouse(spark, scratch)
+    _merge(wh, [(k, k, "a") for k in range(60)])
+    spark.sparkContext.setJobGroup("listing", "read the table")
+    try:
+        rows = wh.read("t", "x")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    jobs = [status.getJobInfo(j) for j in status.getJobIdsForGroup("listing")]
+    tasks = [status.getStageInfo(s).numTasks for job in jobs for s in job.stageIds]
+    assert tasks and sum(tasks) <= spark.sparkContext.defaultParallelism
+    assert rows.count() == 60
