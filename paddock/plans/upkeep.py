@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ DRIVER_TABLES = {
 
 
 def _rows(wh: sinks.Warehouse, name: str, place: tuple[str, str]) -> int:
-    rows = wh.read(*place)
+    """A table's rows, counted without comparing its keys with the re-sent ones."""
+    rows = wh.table(*place).first_rows()
     return (versions.history_rows(rows) if name == "driver_history" else rows).count()
 
 
@@ -67,11 +69,13 @@ LOADED_NIGHTLY = {name: DRIVER_TABLES[name] for name in ("results", "qualifying"
 
 
 def compact(wh: sinks.Warehouse) -> DataFrame:
-    """Fold the files of the tables that nightly loads add to; report rows and files of each."""
-    report = []
-    for name, place in LOADED_NIGHTLY.items():
+    """Fold the files of the tables that nightly loads add to, all at the same time; report rows and files of each."""
+
+    def fold(name: str, place: tuple[str, str]) -> tuple[str, int, int, int]:
         before, after = wh.table(*place).compact()
-        report.append((name, wh.read(*place).count(), before, after))
+        return name, _rows(wh, name, place), before, after
+
+    report = nightly.together(*[partial(fold, name, place) for name, place in LOADED_NIGHTLY.items()])
     return wh.spark.createDataFrame(report, "table_name string, row_count long, files_before long, files_after long")
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from paddock.operators.stored import StoredTable
 from paddock.plans import catalog, nightly, presentation, upkeep, versions
 from paddock.plans.ingest import Batch
 from paddock.sources import raw_tables
@@ -46,6 +48,31 @@ def test_foreign_tables_are_never_replaced(spark):
     assert spark.table("foreign_feeds.circuits").count() == 5
 
 
+def _meet(monkeypatch, method, parties):
+    """Let every call of a stored table's method wait until ``parties`` of them are under way."""
+    inner, all_there = getattr(StoredTable, method), threading.Barrier(parties)
+
+    def waiting(table, *args):
+        all_there.wait(timeout=60)
+        return inner(table, *args)
+
+    monkeypatch.setattr(StoredTable, method, waiting)
+
+
+def _small_tables(spark, places):
+    wh = nightly.open_warehouse(spark, "small-tables")
+    rows = spark.createDataFrame([(1, 7, "a"), (2, 7, "b")], "driver_id long, part long, v string")
+    for place in places:
+        wh.replace(*place, rows, ["part"])
+    return wh
+
+
+def test_tables_are_folded_at_the_same_time(spark, monkeypatch):
+    wh = _small_tables(spark, upkeep.LOADED_NIGHTLY.values())
+    _meet(monkeypatch, "compact", len(upkeep.LOADED_NIGHTLY))
+    assert [(r.table_name, r.row_count) for r in upkeep.compact(wh).collect()] == [(name, 2) for name in upkeep.LOADED_NIGHTLY]
+
+
 def test_compaction_after_nightly_loads(spark, published):
     before = {n: Counter(map(str, published.read(*p).collect())) for n, p in upkeep.LOADED_NIGHTLY.items()}
     report = {r.table_name: r for r in upkeep.compact(published).collect()}
