@@ -39,18 +39,21 @@ def forget(wh: sinks.Warehouse, driver_ids: Sequence[int]) -> DataFrame:
     """Remove drivers from every stored table and every kept version; report each table's rows before and after.
 
     Rows are removed from the files themselves, also from those a newer row had
-    replaced.  Each table changes in one commit, so after a stop running again
-    removes the rest.  Standings are then computed anew.  Files of earlier
-    processes that no table reads any more are not deleted here; they are logged.
+    replaced.  The tables are independent and change at the same time, each in
+    one commit, so after a stop running again removes the rest.  Standings are
+    then computed anew.  Files of earlier processes that no table reads any more
+    are not deleted here; they are logged.
     """
     about = F.col("driver_id").isin(list(driver_ids))
-    report = []
-    for name, place in DRIVER_TABLES.items():
+
+    def erase(name: str, place: tuple[str, str]) -> tuple[str, int, int]:
         before = _rows(wh, name, place)
         wh.table(*place).erase(about)
-        report.append((name, before, _rows(wh, name, place)))
         if left := wh.table(*place).leftovers():
             log.warning("%s: %d folders are no longer read but still on disk, such as %s", name, len(left), left[0])
+        return name, before, _rows(wh, name, place)
+
+    report = nightly.together(*[partial(erase, name, place) for name, place in DRIVER_TABLES.items()])
     standings = (PRESENTATION, "driver_standings")
     before = wh.read(*standings).count()
     wh.replace(*standings, presentation.driver_standings(wh.read(PRESENTATION, "race_results")), ["race_year"])

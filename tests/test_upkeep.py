@@ -73,6 +73,16 @@ def test_tables_are_folded_at_the_same_time(spark, monkeypatch):
     assert [(r.table_name, r.row_count) for r in upkeep.compact(wh).collect()] == [(name, 2) for name in upkeep.LOADED_NIGHTLY]
 
 
+def test_drivers_are_erased_from_all_tables_at_the_same_time(spark, monkeypatch):
+    wh = _small_tables(spark, upkeep.DRIVER_TABLES.values())
+    _meet(monkeypatch, "erase", len(upkeep.DRIVER_TABLES))
+    monkeypatch.setattr(versions, "history_rows", lambda rows: rows)
+    monkeypatch.setattr(presentation, "driver_standings", lambda rows: rows.select(F.lit(2020).alias("race_year"), "driver_id"))
+    wh.replace("presentation", "driver_standings", spark.createDataFrame([(2020, 1), (2020, 2)], "race_year int, driver_id long"), ["race_year"])
+    report = {r.table_name: (r.rows_before, r.rows_after) for r in upkeep.forget(wh, [1]).collect()}
+    assert len(report) == 9 and set(report.values()) == {(2, 1)}
+
+
 def test_compaction_after_nightly_loads(spark, published):
     before = {n: Counter(map(str, published.read(*p).collect())) for n, p in upkeep.LOADED_NIGHTLY.items()}
     report = {r.table_name: r for r in upkeep.compact(published).collect()}
